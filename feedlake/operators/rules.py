@@ -204,3 +204,23 @@ def stamp_lineage(spark: SparkSession, root: str, proc_ts: _dt.datetime = DEFAUL
     lines = data_lines(lines.join(F.broadcast(specs), "feed_cd"), F.col("ctl_mode_cd") == "HT")
     return lineage(lines, proc_ts, suffix).select("file_path", "line_no", "site_id", "biz_dt", "proc_instance_id",
                                                   "proc_ts")
+
+
+def profile_values(values: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per feed and field: values, blanks, longest value and approximate distinct values.
+
+    The distinct estimate is a HyperLogLog++ sketch merged across partitions,
+    so no value set is ever gathered in one place.
+    """
+    v = F.col("value_in")
+    return (values.groupBy("feed_cd", "fld_no", "fld_nm")
+            .agg(F.count(v).alias("values"), F.count_if(F.trim(v) == "").alias("blanks"),
+                 F.max(F.length(v)).cast("int").alias("max_len"),
+                 F.approx_count_distinct(v, rsd).cast("double").alias("approx_distinct"))
+            .where(F.col("values") > 0))
+
+
+def profile_feed_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every field of the delimited feeds."""
+    vals = explode_values(delimited_data(Lake(spark, root)))
+    return profile_values(vals).select("feed_cd", "fld_nm", "values", "blanks", "max_len", "approx_distinct")
