@@ -120,3 +120,62 @@ def quarantine_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def without_control_files(df: DataFrame) -> DataFrame:
     return df.where(~is_control_file(F.col("file_path")))
+
+
+class PreprocessorError(RuntimeError):
+    """A feed's preprocessor hook failed; the load of that feed fails with it."""
+
+
+def with_preprocessor(lines: DataFrame, hooks: dict, default=scrub_lines) -> DataFrame:
+    """Run each feed's hook over its lines instead of the built-in cleansing.
+
+    ``hooks`` maps feed codes to functions from a lines frame
+    ``(file_path, line_no, line)`` to a frame of the same shape. Feeds without
+    a hook get ``default``. A hook that cannot be planned raises
+    :class:`PreprocessorError`; one that fails while running fails the action
+    that loads its output.
+    """
+    cols = ["file_path", "line_no", "line"]
+    hooked = sorted(hooks)
+    parts = [default(lines.where(~F.col("feed_cd").isin(hooked) if hooked else F.lit(True)))
+             .select(*cols, F.lit("builtin").alias("preprocessor"))]
+    for feed in hooked:
+        fn = hooks[feed]
+        try:
+            out = lines.where(F.col("feed_cd") == feed).select(*cols).transform(fn).select(*cols)
+        except Exception as exc:
+            raise PreprocessorError(f"preprocessor of {feed} failed: {exc}") from exc
+        parts.append(out.withColumn("preprocessor", F.lit(getattr(fn, "__name__", "hook"))))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def fixed_to_bel_hook(decls_by_feed: DataFrame):
+    """A hook converting fixed-width data lines to U+0007-delimited text (headers and
+    trailers pass unchanged)."""
+    from feedlake.operators.parsing import fixed_to_delimited
+
+    def fixed_to_bel(lines: DataFrame) -> DataFrame:
+        roles = with_roles(lines.withColumn("feed_cd", F.lit("_")), drop_all_eof_marks=True)
+        # One declaration row (the feed's own), so the join adds its columns to each line.
+        j = roles.join(F.broadcast(decls_by_feed), how="inner")
+        return j.select("file_path", "line_no",
+                        F.when(F.col("role") == "D", fixed_to_delimited(F.col("line"), F.col("decls")))
+                        .otherwise(F.col("line")).alias("line"))
+    return fixed_to_bel
+
+
+def apply_preprocessor_hook(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines after each feed's preprocessor: fixed-width feeds marked for conversion
+    are turned into U+0007-delimited text by their hook; other feeds get the built-in
+    control-character cleansing."""
+    from feedlake.operators.parsing import field_meta
+
+    lake = Lake(spark, root)
+    meta = field_meta(lake.feed_specs, lake.feed_fields)
+    hooks = {}
+    for feed in feed_codes(lake.feed_specs, F.col("layout_cd") == "FB"):
+        hooks[feed] = fixed_to_bel_hook(meta.where(F.col("feed_cd") == feed).select("decls"))
+    return with_preprocessor(latest_lines(lake.feed_lines), hooks)

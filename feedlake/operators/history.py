@@ -296,3 +296,79 @@ def publish_warehouse_extract(spark: SparkSession, root: str, proc_ts: _dt.datet
     return out.select("acct_no", "site_id", "biz_dt", "source_biz_dt", "proc_instance_id", "proc_ts", "cust_nm",
                       "id_no", "product_cd", "open_dt", "bal_amt", "int_rate", "acct_stat_cd", "remarks", "doc_ref",
                       "proc_instance_id_2", "proc_ts_2")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# the history queries above return; the tests compare each query with it.
+COUNT_LOADED_ROWS_SQL = """
+SELECT site_id, biz_dt, proc_instance_id, count(*) AS rows,
+       count(*) FILTER (WHERE open_dt IS NOT NULL AND open_dt < TIMESTAMP '2000-01-01 00:00:00')
+         AS rows_before_cutoff
+FROM account_history GROUP BY site_id, biz_dt, proc_instance_id
+"""
+
+COMPACT_INSTANCE_PARTITIONS_SQL = """
+SELECT site_id, biz_dt, CAST(count(DISTINCT proc_instance_id) AS INTEGER) AS instances_before, count(*) AS rows
+FROM account_history GROUP BY site_id, biz_dt HAVING count(DISTINCT proc_instance_id) >= 2
+"""
+
+SELECT_SUCCESSFUL_LOAD_SQL = """
+WITH c AS (SELECT DISTINCT site_id, biz_dt, proc_instance_id FROM account_history),
+ok AS (SELECT DISTINCT proc_instance_id FROM stage_log WHERE stage_id = 214 AND stage_status_cd = 'S')
+SELECT site_id, biz_dt,
+       coalesce(max(c.proc_instance_id) FILTER (WHERE ok.proc_instance_id IS NOT NULL), max(c.proc_instance_id))
+         AS chosen_instance_id,
+       CASE WHEN count(ok.proc_instance_id) > 0 THEN 'SUCCESS' ELSE 'BYPASS' END AS basis
+FROM c LEFT JOIN ok USING (proc_instance_id) GROUP BY site_id, biz_dt
+"""
+
+UPSERT_MASTER_TABLE_SQL = """
+WITH top AS (SELECT site_id, biz_dt, max(proc_instance_id) AS pid FROM account_history
+             WHERE site_id IS NOT NULL GROUP BY site_id, biz_dt),
+snap AS (SELECT DISTINCT h.* FROM account_history h JOIN top t
+         ON h.site_id = t.site_id AND h.biz_dt = t.biz_dt AND h.proc_instance_id = t.pid)
+SELECT site_id, acct_no, biz_dt AS last_biz_dt, proc_instance_id, bal_amt, acct_stat_cd, cust_nm
+FROM (SELECT *, row_number() OVER (PARTITION BY site_id, acct_no ORDER BY biz_dt DESC) AS rn FROM snap)
+WHERE rn = 1
+"""
+
+AUDIT_ROW_CHANGES_SQL = """
+WITH top AS (SELECT site_id, biz_dt, max(proc_instance_id) AS pid FROM account_history
+             WHERE site_id IS NOT NULL GROUP BY site_id, biz_dt),
+snap AS (SELECT DISTINCT h.* FROM account_history h JOIN top t
+         ON h.site_id = t.site_id AND h.biz_dt = t.biz_dt AND h.proc_instance_id = t.pid),
+d AS (SELECT site_id, biz_dt, lead(biz_dt) OVER (PARTITION BY site_id ORDER BY biz_dt) AS after_biz_dt
+      FROM (SELECT DISTINCT site_id, biz_dt FROM snap)),
+ts AS (SELECT site_id, biz_dt AS after_biz_dt, min(proc_ts) AS audit_ts FROM snap GROUP BY site_id, biz_dt)
+SELECT b.site_id, d.after_biz_dt, b.acct_no,
+       CASE WHEN a.acct_no IS NULL THEN 'D' ELSE 'U' END AS change_cd,
+       b.bal_amt AS old_bal_amt, b.acct_stat_cd AS old_acct_stat_cd, b.cust_nm AS old_cust_nm, ts.audit_ts
+FROM snap b JOIN d ON b.site_id = d.site_id AND b.biz_dt = d.biz_dt AND d.after_biz_dt IS NOT NULL
+LEFT JOIN snap a ON a.site_id = b.site_id AND a.biz_dt = d.after_biz_dt AND a.acct_no = b.acct_no
+LEFT JOIN ts ON ts.site_id = b.site_id AND ts.after_biz_dt = d.after_biz_dt
+WHERE a.acct_no IS NULL
+   OR a.cust_nm IS DISTINCT FROM b.cust_nm OR a.id_no IS DISTINCT FROM b.id_no
+   OR a.product_cd IS DISTINCT FROM b.product_cd OR a.open_dt IS DISTINCT FROM b.open_dt
+   OR a.bal_amt IS DISTINCT FROM b.bal_amt OR a.int_rate IS DISTINCT FROM b.int_rate
+   OR a.acct_stat_cd IS DISTINCT FROM b.acct_stat_cd OR a.remarks IS DISTINCT FROM b.remarks
+   OR a.doc_ref IS DISTINCT FROM b.doc_ref
+"""
+
+SNAPSHOT_AS_OF_SQL = """
+WITH h AS (SELECT DISTINCT site_id, biz_dt FROM account_history WHERE site_id IS NOT NULL),
+span AS (SELECT min(biz_dt) AS lo, max(biz_dt) AS hi FROM h),
+req AS (SELECT s.site_id, CAST(d.dt AS DATE) AS biz_dt
+        FROM (SELECT DISTINCT site_id FROM h) s, span,
+             LATERAL (SELECT unnest(generate_series(span.lo, span.hi, INTERVAL 1 DAY)) AS dt) d),
+cal AS (SELECT r.site_id, r.biz_dt, (h.biz_dt IS NOT NULL) AS has_rows,
+               (SELECT max(h2.biz_dt) FROM h h2 WHERE h2.site_id = r.site_id AND h2.biz_dt < r.biz_dt) AS prev
+        FROM req r LEFT JOIN h ON h.site_id = r.site_id AND h.biz_dt = r.biz_dt),
+pol AS (SELECT unnest(['NORMAL', 'SKIP', 'FAIL', 'PREVIOUS', 'PREVIOUS_THEN_FAIL']) AS policy)
+SELECT policy, site_id, biz_dt,
+       CASE WHEN has_rows THEN 'PUBLISH'
+            WHEN policy = 'NORMAL' THEN 'EMPTY' WHEN policy = 'SKIP' THEN 'SKIP' WHEN policy = 'FAIL' THEN 'FAIL'
+            WHEN prev IS NOT NULL THEN 'PUBLISH'
+            WHEN policy = 'PREVIOUS' THEN 'SKIP' ELSE 'FAIL' END AS action,
+       CASE WHEN has_rows THEN biz_dt WHEN policy LIKE 'PREVIOUS%' THEN prev END AS source_biz_dt
+FROM cal, pol
+"""

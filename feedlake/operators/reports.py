@@ -171,3 +171,85 @@ def reconcile_hash_totals(spark: SparkSession, root: str) -> DataFrame:
             .select("proc_instance_id", "hashsum_fld", F.col("src_hashsum_amt").alias("src_total"),
                     F.col("tgt_hashsum_amt").alias("tgt_total"), (src - tgt).cast("decimal(38,4)").alias("difference"),
                     waive(verdict, F.col("waivers"), "HASH").alias("verdict")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# the reports above return; the tests compare each report with it.
+LATEST_RUNS_SQL = """
+SELECT proc_id, src_sys_cd, ctry_cd, biz_dt, hour_run, proc_instance_id, proc_status_cd, proc_start_dt, proc_end_dt
+FROM (SELECT *, row_number() OVER (PARTITION BY proc_id, src_sys_cd, ctry_cd, biz_dt, hour_run
+                                   ORDER BY proc_start_dt DESC NULLS LAST, proc_instance_id DESC) AS rn
+      FROM run_log)
+WHERE rn = 1
+"""
+
+DAILY_STATUS_REPORT_SQL = """
+SELECT biz_dt,
+       count(*) FILTER (WHERE proc_status_cd = 'S') AS succeeded,
+       count(*) FILTER (WHERE proc_status_cd = 'I') AS running,
+       count(*) FILTER (WHERE proc_status_cd = 'F') AS failed,
+       count(*) AS total
+FROM (SELECT DISTINCT r.* FROM run_log r JOIN feed_specs f ON r.proc_id = 'LD_' || f.feed_cd)
+GROUP BY biz_dt ORDER BY biz_dt
+"""
+
+FAILURE_REPORT_SQL = """
+SELECT r.proc_instance_id, r.biz_dt, r.file_nm, r.proc_id, r.proc_start_dt, r.proc_end_dt, r.proc_error_txt
+FROM run_log r JOIN feed_specs f ON r.proc_id = 'LD_' || f.feed_cd
+WHERE r.proc_status_cd = 'F'
+ORDER BY r.biz_dt, r.file_nm
+"""
+
+PLAN_LOAD_RESTARTS_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY proc_id, ctry_cd, biz_dt, hour_run
+                                              ORDER BY proc_start_dt DESC NULLS LAST, proc_instance_id DESC) AS rn
+                 FROM run_log) WHERE rn = 1),
+good AS (SELECT proc_instance_id, max(stage_id) AS last_good FROM (SELECT DISTINCT * FROM stage_log)
+         WHERE stage_status_cd = 'S' GROUP BY proc_instance_id)
+SELECT l.proc_id, l.ctry_cd, l.biz_dt, l.hour_run, l.proc_instance_id AS latest_instance_id,
+       CASE l.proc_status_cd WHEN 'I' THEN 'BLOCK' WHEN 'F' THEN 'RESUME' WHEN 'S' THEN 'REDO' END AS action,
+       CASE WHEN l.proc_status_cd = 'F' THEN CAST(coalesce(g.last_good + 1, 211) AS INTEGER) END AS resume_stage_id
+FROM latest l LEFT JOIN good g USING (proc_instance_id)
+"""
+
+RECONCILE_ROW_COUNTS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM stage_log WHERE stage_id = 213 AND rows_inserted IS NOT NULL),
+f AS (SELECT r.proc_instance_id, sp.waivers FROM run_log r LEFT JOIN feed_specs sp ON r.proc_id = 'LD_' || sp.feed_cd)
+SELECT s.proc_instance_id, s.rows_input AS declared, s.rows_inserted AS loaded,
+       coalesce(s.rows_rejected, 0) AS rejected,
+       CASE WHEN s.rows_input = s.rows_inserted + coalesce(s.rows_rejected, 0)
+              OR s.rows_input = s.rows_inserted + coalesce(s.rows_rejected, 0) + 2 THEN 'PASS'
+            WHEN list_contains(f.waivers, 'COUNT') THEN 'WAIVED' ELSE 'FAIL' END AS verdict
+FROM s LEFT JOIN f USING (proc_instance_id)
+"""
+
+CHECK_ERROR_THRESHOLD_SQL = """
+WITH s AS (SELECT DISTINCT * FROM stage_log WHERE stage_id = 213 AND rows_rejected IS NOT NULL),
+f AS (SELECT r.proc_instance_id, sp.feed_cd, sp.error_limit, sp.waivers
+      FROM run_log r LEFT JOIN feed_specs sp ON r.proc_id = 'LD_' || sp.feed_cd),
+v AS (SELECT s.proc_instance_id, f.feed_cd, s.rows_input AS declared, s.rows_rejected AS rejected, f.error_limit,
+             f.waivers,
+             CASE WHEN s.rows_rejected = 0 THEN 'PASS'
+                  WHEN f.error_limit IS NULL THEN 'FAIL'
+                  WHEN f.error_limit < 1 THEN
+                       CASE WHEN s.rows_rejected <= f.error_limit * s.rows_input THEN 'PASS' ELSE 'FAIL' END
+                  WHEN s.rows_rejected <= f.error_limit THEN 'PASS' ELSE 'FAIL' END AS v
+      FROM s LEFT JOIN f USING (proc_instance_id))
+SELECT proc_instance_id, feed_cd, declared, rejected, error_limit,
+       CASE WHEN coalesce(v, 'FAIL') = 'FAIL' AND list_contains(waivers, 'THRESHOLD') THEN 'WAIVED'
+            ELSE coalesce(v, 'FAIL') END AS verdict
+FROM v
+"""
+
+LOAD_COMPLETION_REPORT_SQL = """
+WITH runs AS (SELECT r.* FROM run_log r JOIN feed_specs f ON r.proc_id = 'LD_' || f.feed_cd),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY proc_instance_id ORDER BY stage_id DESC) AS rn
+                       FROM (SELECT DISTINCT * FROM stage_log)) WHERE rn = 1)
+SELECT r.proc_instance_id, r.proc_id, r.biz_dt, r.proc_status_cd,
+       CASE WHEN r.proc_status_cd = 'S' THEN strftime(t.stage_end_dt, '%Y-%m-%d %H:%M:%S') ELSE '-' END
+         AS completed_at,
+       CASE WHEN r.proc_status_cd = 'S' THEN coalesce(t.rows_input, 0) ELSE 0 END AS rows_input,
+       CASE WHEN r.proc_status_cd = 'S' THEN coalesce(t.rows_inserted, 0) ELSE 0 END AS rows_inserted
+FROM runs r LEFT JOIN top t USING (proc_instance_id)
+"""

@@ -60,3 +60,18 @@ def retain_month_ends(partitions: DataFrame, recent: int = 7, months: int = 12)
 def retain_month_end_partitions(spark: SparkSession, root: str, recent: int = 7, months: int = 12) -> DataFrame:
     """Month-end retention plan of every table and site."""
     return retain_month_ends(Lake(spark, root).table_partitions, recent, months)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names); the tests
+# compare the retention plan above with it.
+PURGE_EXPIRED_PARTITIONS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM table_partitions),
+g AS (SELECT tier_cd, tbl_nm, site_id, biz_dt,
+             CAST(row_number() OVER (PARTITION BY tier_cd, tbl_nm, site_id ORDER BY biz_dt DESC) AS INTEGER) AS generation
+      FROM (SELECT DISTINCT tier_cd, tbl_nm, site_id, biz_dt FROM p))
+SELECT p.tier_cd, p.tbl_nm, p.site_id, p.biz_dt, p.proc_instance_id, g.generation,
+       CASE WHEN g.generation <= CASE p.tier_cd WHEN 'T1' THEN 7 WHEN 'T11' THEN 1830 END
+              OR p.tier_cd NOT IN ('T1', 'T11') THEN 'KEEP' ELSE 'DROP' END AS action
+FROM p JOIN g ON p.tier_cd = g.tier_cd AND p.tbl_nm = g.tbl_nm AND p.site_id IS NOT DISTINCT FROM g.site_id
+           AND p.biz_dt = g.biz_dt
+"""

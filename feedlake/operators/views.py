@@ -162,3 +162,36 @@ def refresh_governed_views(spark: SparkSession, root: str) -> DataFrame:
     """Regenerate the governed views of the curated account table after a policy change."""
     lake = Lake(spark, root)
     return refresh_views(spark, lake.account_history, lake.column_policy, "CBS", "cbs_acctbal")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names); the tests
+# compare the views above with it.
+LATEST_VERSION_VIEW_SQL = """
+SELECT h.acct_no, h.site_id, h.biz_dt, h.proc_instance_id, h.bal_amt
+FROM account_history h
+JOIN (SELECT site_id, biz_dt, max(proc_instance_id) AS pid FROM account_history GROUP BY site_id, biz_dt) t
+  ON h.site_id IS NOT DISTINCT FROM t.site_id AND h.biz_dt = t.biz_dt AND h.proc_instance_id = t.pid
+"""
+
+SITE_RESTRICTED_VIEW_SQL = """
+WITH a AS (SELECT * FROM (VALUES ('gd'), ('so'), ('my'), ('th'), ('cn'), ('id')) t(audience))
+SELECT a.audience, h.acct_no, h.site_id, h.biz_dt, h.proc_instance_id
+FROM account_history h, a
+WHERE h.site_id IS NOT NULL AND (
+      (a.audience = 'gd' AND h.site_id <> 'ID')
+   OR (a.audience = 'so' AND h.site_id NOT IN ('MY', 'TH', 'CN', 'ID'))
+   OR (a.audience = 'my' AND h.site_id = 'MY') OR (a.audience = 'th' AND h.site_id = 'TH')
+   OR (a.audience = 'cn' AND h.site_id = 'CN') OR (a.audience = 'id' AND h.site_id = 'ID'))
+"""
+
+RESOLVE_COLUMN_POLICY_SQL = """
+WITH f AS (SELECT DISTINCT s.feed_cd, s.src_sys_cd, s.target_tbl_nm, d.fld_nm
+           FROM feed_fields d JOIN feed_specs s USING (file_id) WHERE d.record_role = 'D'),
+p AS (SELECT src_sys_nm, lower(hive_tbl_nm) AS t, lower(fld_nm) AS c,
+             bool_or(policy_cd = 'D') AS denied, bool_or(policy_cd = 'S') AS sensitive
+      FROM column_policy GROUP BY ALL)
+SELECT f.feed_cd, f.target_tbl_nm, f.fld_nm,
+       CASE WHEN coalesce(p.denied, false) THEN 'DENIED' WHEN coalesce(p.sensitive, false) THEN 'MASKED'
+            ELSE 'VISIBLE' END AS class
+FROM f LEFT JOIN p ON p.src_sys_nm = f.src_sys_cd AND p.t = lower(f.target_tbl_nm) AND p.c = lower(f.fld_nm)
+"""
