@@ -71,23 +71,28 @@ def sentinels(fmt: str) -> tuple[str, ...]:
     return zeros, nines
 
 
-def prepare(value: Column, fmt: str) -> Column:
-    """Trim, drop a ``00`` prefix of zero-prefixed formats, and pad digit-only formats."""
-    v = F.trim(value)
+def sql_str(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def prepare_sql(value: str, fmt: str) -> str:
+    """SQL preparing a value of ``fmt``: trim, drop a ``00`` prefix of zero-prefixed formats,
+    pad digit-only formats to their length, and normalise separators."""
+    v = f"trim({value})"
     if fmt.startswith("00") and fmt != "00":
-        width = len(fmt) - 2
-        v = F.when((F.length(v) == len(fmt)) & v.startswith("00"), v.substr(3, width)).otherwise(v)
+        v = f"(CASE WHEN length({v}) = {len(fmt)} AND startswith({v}, '00') THEN substr({v}, 3) ELSE {v} END)"
         fmt = fmt[2:]
     if is_digit_only(fmt):
-        v = F.when(F.length(v) < len(fmt), F.lpad(v, len(fmt), "0")).otherwise(v)
+        v = f"(CASE WHEN length({v}) < {len(fmt)} THEN lpad({v}, {len(fmt)}, '0') ELSE {v} END)"
     if fmt in ("YYYY-MM-DD-HH.MM.SS.NNNNNN", "YYYY-MM-DD-HH.MM.SS.mmmmmm"):
-        v = F.translate(v, ":", ".")
+        v = f"translate({v}, ':', '.')"
     if fmt in ("MM/DD/YYYY HH:MM:SS", "DD/MM/YYYY HH:MI:SS AM/PM", "HH:MM:SS AM(PM)"):
-        v = F.regexp_replace(v, r"(\d)\.(\d)", "$1:$2")
+        v = f"regexp_replace({v}, {sql_str(r'(\d)\.(\d)')}, '$1:$2')"
     if fmt == "HHMMSSss":
-        v = F.concat(v.substr(1, 6), F.lit("."), v.substr(7, 2))
+        v = f"concat(substr({v}, 1, 6), '.', substr({v}, 7, 2))"
     if fmt in TIME_ONLY:
-        v = F.concat(F.lit("19000101 "), v)
+        v = f"concat('19000101 ', {v})"
     return v
 
 
@@ -96,56 +101,56 @@ def _pattern(fmt: str) -> str:
     return "yyyyMMdd " + pattern if fmt in TIME_ONLY else pattern
 
 
-def is_no_date(value: Column, fmt: str) -> Column:
-    """Blank, ``0`` or a sentinel of the format (after preparation)."""
-    v = F.trim(value)
-    prepared = prepare(value, fmt)
-    marks = [v == "", v == "0"]
-    for s in sentinels(fmt):
-        marks.append(v == s)
-        marks.append(prepared == s)
-    cond = marks[0]
-    for m in marks[1:]:
-        cond = cond | m
-    return v.isNull() | cond
+def no_date_sql(value: str, fmt: str) -> str:
+    """SQL: blank, ``0`` or a sentinel of the format (as written or after preparation)."""
+    v = f"trim({value})"
+    marks = [f"{value} IS NULL", f"{v} = ''", f"{v} = '0'"]
+    if sentinels(fmt):
+        listed = ", ".join(sql_str(x) for x in sentinels(fmt))
+        marks.append(f"{v} IN ({listed})")
+        marks.append(f"{prepare_sql(value, fmt)} IN ({listed})")
+    return "(" + " OR ".join(marks) + ")"
 
 
-def parse(value: Column, fmt: str) -> Column:
-    """The parsed timestamp (no zone) of a value in a declared format, or null."""
+def parse_sql(value: str, fmt: str) -> str:
+    """SQL: the timestamp (no zone) of a value in a declared format; null for no date or invalid."""
     if fmt not in DATE_PATTERNS:
-        return F.lit(None).cast("timestamp_ntz")
-    prepared = prepare(value, fmt)
-    ts = F.try_to_timestamp(prepared, F.lit(_pattern(fmt))).cast("timestamp_ntz")
-    return F.when(is_no_date(value, fmt), F.lit(None).cast("timestamp_ntz")).otherwise(ts)
+        return "CAST(NULL AS TIMESTAMP_NTZ)"
+    ts = f"CAST(try_to_timestamp({prepare_sql(value, fmt)}, {sql_str(_pattern(fmt))}) AS TIMESTAMP_NTZ)"
+    return f"(CASE WHEN {no_date_sql(value, fmt)} THEN CAST(NULL AS TIMESTAMP_NTZ) ELSE {ts} END)"
 
 
-def is_valid(value: Column, fmt: str) -> Column:
-    """Blank, zero, sentinels and real dates are valid; anything else is not."""
+def valid_sql(value: str, fmt: str) -> str:
+    """SQL: blank, zero, sentinels and real dates are valid; anything else is not."""
     if fmt not in DATE_PATTERNS:
-        return F.lit(True)
-    prepared = prepare(value, fmt)
-    ts = F.try_to_timestamp(prepared, F.lit(_pattern(fmt)))
-    return is_no_date(value, fmt) | ts.isNotNull()
-
+        return "true"
+    ts = f"try_to_timestamp({prepare_sql(value, fmt)}, {sql_str(_pattern(fmt))})"
+    return f"({no_date_sql(value, fmt)} OR {ts} IS NOT NULL)"
 
-def by_format(fmt_col: Column, formats, builder) -> Column:
-    """Dispatch on a column of declared formats: one literal pattern per branch."""
-    expr = None
-    for fmt in formats:
-        branch = builder(fmt)
-        expr = F.when(fmt_col == fmt, branch) if expr is None else expr.when(fmt_col == fmt, branch)
-    return expr
 
-
-def parse_by_format(value: Column, fmt_col: Column, formats) -> Column:
+def _by_format(fmt_col: str, formats, builder, default: str) -> str:
     formats = [f for f in formats if f]
     if not formats:
-        return F.lit(None).cast("timestamp_ntz")
-    return by_format(fmt_col, formats, lambda f: parse(value, f))
+        return default
+    branches = " ".join(f"WHEN {sql_str(f)} THEN {builder(f)}" for f in formats)
+    return f"(CASE {fmt_col} {branches} ELSE {default} END)"
 
 
-def valid_by_format(value: Column, fmt_col: Column, formats) -> Column:
-    formats = [f for f in formats if f]
-    if not formats:
-        return F.lit(True)
-    return F.coalesce(by_format(fmt_col, formats, lambda f: is_valid(value, f)), F.lit(True))
+def parse_by_format(value_col: str, fmt_col: str, formats) -> Column:
+    """Parsed timestamps of a value column whose format is in another column."""
+    return F.expr(_by_format(fmt_col, formats, lambda f: parse_sql(value_col, f), "CAST(NULL AS TIMESTAMP_NTZ)"))
+
+
+def valid_by_format(value_col: str, fmt_col: str, formats) -> Column:
+    """Validity of a value column whose format is in another column (unknown formats pass)."""
+    return F.expr(_by_format(fmt_col, formats, lambda f: valid_sql(value_col, f), "true"))
+
+
+def parse(value: str, fmt: str) -> Column:
+    """Parsed timestamp of a named column in one declared format."""
+    return F.expr(parse_sql(value, fmt))
+
+
+def is_valid(value: str, fmt: str) -> Column:
+    """Validity of a named column in one declared format."""
+    return F.expr(valid_sql(value, fmt))

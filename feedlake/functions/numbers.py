@@ -10,6 +10,18 @@ NUMBER_PATTERN = r"^[+-]?(\d+(\.\d+)?|\.\d+)$"
 IMPLIED_PATTERN = r"^-?\d+$"
 
 
+def number_ok_sql(value: str) -> str:
+    """SQL of rule 25 on a value: null, blank, 0 or a number passes."""
+    v = f"trim({value})"
+    return f"coalesce({v} IS NULL OR {v} = '' OR {v} = '0' OR {v} RLIKE '^[+-]?(\\\\d+(\\\\.\\\\d+)?|\\\\.\\\\d+)$', true)"
+
+
+def implied_ok_sql(value: str) -> str:
+    """SQL: an implied-decimal value is blank or an optional minus and digits (no point)."""
+    v = f"trim({value})"
+    return f"coalesce({v} IS NULL OR {v} = '' OR {v} RLIKE '^-?\\\\d+$', true)"
+
+
 def is_number_ok(value: Column) -> Column:
     """Rule 25 on a value: null, blank, 0 or a number passes."""
     v = F.trim(value)

@@ -3,12 +3,13 @@ broken over several lines, and quarantine of wrong-shaped lines."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlake import spec as S
 from feedlake.functions.paths import is_control_file
 from feedlake.functions.text import DEFAULT_CONTROL_REPLACEMENTS, scrub
-from feedlake.operators.ordering import running_sum_before
+from feedlake.operators.ordering import BLOCK_LINES, running_sum_before
 from feedlake.sources.lines import data_lines, latest_lines, with_roles
 from feedlake.tables import Lake, feed_codes, lines_of
 
@@ -36,32 +37,44 @@ def scrub_control_chars(spark: SparkSession, root: str) -> DataFrame:
     return scrub_lines(latest_lines(Lake(spark, root).feed_lines))
 
 
-def stitch(data: DataFrame, measure, capacity) -> DataFrame:
+def stitch(data: DataFrame, measure, capacity, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Join lines into records until each record's measure reaches ``capacity``.
 
     ``measure`` is a per-line amount (separators in a line, or its length plus
     one) and ``capacity`` the per-file amount of one whole record. A record
     starts at a line and takes following lines while below capacity, so when
     every record closes exactly, a line's record is ``floor(measure before it /
-    capacity)``; a record above capacity fails the whole file, which then yields
-    no records. Returns ``(file_path, first_line_no, n_lines, record, ...)``
-    plus ``failed`` per file, computed without any per-file single task.
+    capacity)``. A record above capacity is marked ``overflow``; it fails its
+    whole file, which callers drop or report per file.
+
+    The running sum is computed per block of consecutive lines plus block
+    offsets (see :func:`running_sum_before`), so no file is gathered into one
+    task. Returns ``(file_path, first_line_no, n_lines, record, overflow, ...)``.
     """
     df = data.withColumn("_m", measure).withColumn("_cap", capacity)
-    df = running_sum_before(df, "_m", "_before")
+    df = running_sum_before(df, "_m", "_before", block_lines=block_lines)
     df = df.withColumn("_rec", F.when(F.col("_cap") > 0, F.floor(F.col("_before") / F.col("_cap")))
                        .otherwise(F.col("line_no")))
-    keep = [c for c in data.columns if c not in ("line_no", "line")]
-    records = (df.groupBy("file_path", "_rec")
-               .agg(F.min("line_no").alias("first_line_no"),
-                    F.count("*").cast("int").alias("n_lines"),
-                    F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
-                                             lambda x: x["line"]), " ").alias("record"),
-                    F.sum("_m").alias("_total"), F.first("_cap").alias("_cap"),
-                    *[F.first(c).alias(c) for c in keep if c != "file_path"]))
-    failed = (records.groupBy("file_path")
-              .agg(F.max(F.col("_total") > F.col("_cap")).alias("failed")))
-    return records.join(failed, "file_path").drop("_rec", "_total", "_cap")
+    keep = [c for c in data.columns if c not in ("file_path", "line_no", "line")]
+    return (df.groupBy("file_path", "_rec")
+            .agg(F.min("line_no").alias("first_line_no"),
+                 F.count("*").cast("int").alias("n_lines"),
+                 F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
+                                          lambda x: x["line"]), " ").alias("record"),
+                 (F.sum("_m") > F.first("_cap")).alias("overflow"),
+                 *[F.first(c).alias(c) for c in keep])
+            .drop("_rec"))
+
+
+def drop_failed_files(records: DataFrame) -> DataFrame:
+    """Records of files in which no record overflowed.
+
+    The records are persisted because they feed both the per-file check and
+    the result.
+    """
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    failed = records.groupBy("file_path").agg(F.max("overflow").alias("_failed"))
+    return records.join(failed.where(~F.col("_failed")).select("file_path"), "file_path", "left_semi")
 
 
 def delimited_records(data: DataFrame) -> DataFrame:
@@ -92,7 +105,7 @@ def stitch_broken_delimited(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     data = _shaped_lines(lake, F.col("layout_cd").isin(*S.DELIMITED_LAYOUTS) & ~F.col("skip_malformed_flg"))
     recs = delimited_records(data.select("file_path", "line_no", "line", "layout_cd", "n_fields"))
-    return recs.where(~F.col("failed")).select("file_path", "first_line_no", "n_lines", "record")
+    return drop_failed_files(recs).select("file_path", "first_line_no", "n_lines", "record")
 
 
 def stitch_broken_fixed_width(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +113,7 @@ def stitch_broken_fixed_width(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     data = _shaped_lines(lake, F.col("layout_cd").isin(*S.FIXED_LAYOUTS), drop_all_eof_marks=True, envelope=True)
     recs = fixed_records(data.select("file_path", "line_no", "line", "rec_len"))
-    return recs.where(~F.col("failed")).select("file_path", "first_line_no", "n_lines", "record")
+    return drop_failed_files(recs).select("file_path", "first_line_no", "n_lines", "record")
 
 
 def quarantine(data: DataFrame) -> DataFrame:

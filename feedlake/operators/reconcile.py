@@ -77,13 +77,13 @@ def control_records(lines: DataFrame) -> DataFrame:
     has_trl = F.col("trl_line").isNotNull()
     return per_file.select(
         "file_path", "feed_cd",
-        indicator_ok(hdr[0], F.coalesce("hdr_ind", F.lit("H"))).alias("hdr_ok"),
-        F.when(has_trl, indicator_ok(trl[0], F.coalesce("trl_ind", F.lit("T")))).otherwise(False).alias("trl_ok"),
-        F.try_to_timestamp(F.trim(hdr.getItem(1)), F.lit("yyyyMMdd")).cast("date").alias("biz_dt"),
-        F.trim(hdr.getItem(2)).alias("ctry_cd"),
-        F.trim(hdr.getItem(3)).alias("src_sys_cd"),
-        F.when(has_trl, whole_count(trl.getItem(1))).alias("declared_rows"),
-        F.when(has_trl, declared_amount(trl.getItem(2), F.col("implied_dec_flg"))).alias("declared_total"))
+        indicator_ok(F.get(hdr, 0), F.coalesce("hdr_ind", F.lit("H"))).alias("hdr_ok"),
+        F.when(has_trl, indicator_ok(F.get(trl, 0), F.coalesce("trl_ind", F.lit("T")))).otherwise(False).alias("trl_ok"),
+        F.try_to_timestamp(F.trim(F.get(hdr, 1)), F.lit("yyyyMMdd")).cast("date").alias("biz_dt"),
+        F.trim(F.get(hdr, 2)).alias("ctry_cd"),
+        F.trim(F.get(hdr, 3)).alias("src_sys_cd"),
+        F.when(has_trl, whole_count(F.get(trl, 1))).alias("declared_rows"),
+        F.when(has_trl, declared_amount(F.get(trl, 2), F.col("implied_dec_flg"))).alias("declared_total"))
 
 
 def extract_control_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -131,15 +131,15 @@ def control_file_matches(lines: DataFrame) -> DataFrame:
     ctl = lines.where(is_control_file(F.col("file_path")))
     parts = F.split(F.col("line"), r"\|", -1)
     ctl = ctl.select(F.col("file_path").alias("ctl_path"), F.col("line_no").alias("ctl_line_no"), *key,
-                     F.lower(F.trim(parts[0])).alias("_name"), parts.alias("_parts"))
+                     F.lower(F.trim(F.get(parts, 0))).alias("_name"), parts.alias("_parts"))
     best = (ctl.groupBy("feed_cd", "_ctry", "_d8", "_name")
             .agg(F.min(F.struct("ctl_path", "ctl_line_no", "_parts")).alias("_c")))
     out = data.join(best, ["feed_cd", "_ctry", "_d8", "_name"], "left")
     return out.select(
         "file_path", "feed_cd", F.col("_c").isNotNull().alias("matched"), F.col("_c.ctl_path").alias("ctl_path"),
         F.col("_c.ctl_line_no").alias("ctl_line_no"),
-        whole_count(F.col("_c._parts").getItem(3)).alias("declared_rows"),
-        F.trim(F.col("_c._parts").getItem(4)).try_cast("decimal(38,2)").alias("declared_total"))
+        whole_count(F.get(F.col("_c._parts"), 3)).alias("declared_rows"),
+        F.trim(F.get(F.col("_c._parts"), 4)).try_cast("decimal(38,2)").alias("declared_total"))
 
 
 def match_control_file_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +165,7 @@ def merge_parts(lines: DataFrame, sep: str = "\u0007") -> DataFrame:
     parts = (lines.where(path.rlike(PART_PATTERN))
              .withColumn("delivery_path", F.concat(F.regexp_extract(path, PART_PATTERN, 1),
                                                    F.regexp_extract(path, PART_PATTERN, 3)))
-             .withColumn("part_no", F.regexp_extract(path, PART_PATTERN, 2).cast("int")))
+             .withColumn("part_no", F.regexp_extract(path, PART_PATTERN, 2).try_cast("int")))
     body = parts.where(F.col("role") == "D").withColumn("_one", F.lit(1))
     body = running_sum_before(body, "_one", "_idx")
     per_part = (parts.groupBy("delivery_path", "part_no")
@@ -180,8 +180,8 @@ def merge_parts(lines: DataFrame, sep: str = "\u0007") -> DataFrame:
     trl = F.split(F.col("_trl"), sep, -1)
     per_delivery = (per_part.groupBy("delivery_path")
                     .agg(F.max_by("_hdr", "part_no").alias("_hdr"), F.sum("_n").alias("_n"),
-                         F.sum(F.trim(trl.getItem(1)).try_cast("decimal(38,0)")).alias("_cnt"),
-                         F.sum(F.trim(trl.getItem(2)).try_cast("decimal(38,0)")).alias("_tot")))
+                         F.sum(F.trim(F.get(trl, 1)).try_cast("decimal(38,0)")).alias("_cnt"),
+                         F.sum(F.trim(F.get(trl, 2)).try_cast("decimal(38,0)")).alias("_tot")))
     header = per_delivery.select("delivery_path", F.lit(1).cast("bigint").alias("line_no"), F.col("_hdr").alias("line"))
     trailer = per_delivery.select(
         "delivery_path", (F.col("_n") + 2).cast("bigint").alias("line_no"),

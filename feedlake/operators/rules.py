@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from feedlake import spec as S
 from feedlake.functions import dates as D
-from feedlake.functions.numbers import is_implied_ok, is_number_ok
+from feedlake.functions.numbers import implied_ok_sql, is_number_ok, number_ok_sql
 from feedlake.functions.paths import country_folder, is_control_file, name_date
 from feedlake.functions.text import conform_name, remove_junk
 from feedlake.operators.parsing import (delimited_lines, field_meta, fixed_data_lines, slice_fields)
@@ -29,6 +29,12 @@ def declared_formats(fields: DataFrame) -> list[str]:
     return sorted(r.date_fmt for r in fields.select("date_fmt").distinct().collect() if r.date_fmt)
 
 
+def feed_rules(lake: Lake, condition=None) -> "FeedRules":
+    """The field rules of the registered feeds meeting ``condition`` (all by default)."""
+    feeds = feed_codes(lake.feed_specs, condition) if condition is not None else None
+    return FeedRules(lake.feed_specs, lake.feed_fields, feeds)
+
+
 def standardize(value: Column, data_type: Column, default: Column) -> Column:
     """Always-on rules: junk removed and trimmed, default for empty, empty number/date to null."""
     v = remove_junk(value)
@@ -78,19 +84,17 @@ def parse_rule_dates(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     fmts = declared_formats(lake.feed_fields)
     vals = _date_values(lake)
-    raw, fmt = F.col("value_in"), F.col("date_fmt")
-    return vals.select("file_path", "line_no", "fld_nm", raw.alias("raw"),
-                       D.parse_by_format(raw, fmt, fmts).alias("parsed_ts"),
-                       D.valid_by_format(raw, fmt, fmts).alias("valid"))
+    return vals.select("file_path", "line_no", "fld_nm", F.col("value_in").alias("raw"),
+                       D.parse_by_format("value_in", "date_fmt", fmts).alias("parsed_ts"),
+                       D.valid_by_format("value_in", "date_fmt", fmts).alias("valid"))
 
 
 def validate_date_fields(spark: SparkSession, root: str) -> DataFrame:
     """Validity of every date field value: blank, zero, sentinels and real dates pass."""
     lake = Lake(spark, root)
     fmts = declared_formats(lake.feed_fields)
-    raw = F.col("value_in")
-    return _date_values(lake).select("file_path", "line_no", "fld_nm", raw.alias("raw"),
-                                     D.valid_by_format(raw, F.col("date_fmt"), fmts).alias("valid"))
+    return _date_values(lake).select("file_path", "line_no", "fld_nm", F.col("value_in").alias("raw"),
+                                     D.valid_by_format("value_in", "date_fmt", fmts).alias("valid"))
 
 
 def validate_numeric_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -101,31 +105,110 @@ def validate_numeric_fields(spark: SparkSession, root: str) -> DataFrame:
                     is_number_ok(F.col("value_in")).alias("valid")))
 
 
-def rule_fails(rule: Column, value: Column, decl: Column, formats) -> Column:
-    """Whether ``value`` fails one declared rule of its field."""
-    date_ok = D.valid_by_format(value, decl["date_fmt"], formats)
-    return (F.when(rule == S.NUMERIC_RULE, ~is_number_ok(value))
-            .when(rule.isin(*S.IMPLIED_DECIMAL_RULES), ~is_implied_ok(value))
-            .when(rule.isin(*DATE_RULES) & decl["date_fmt"].isNotNull(), ~date_ok)
-            .otherwise(F.lit(False)))
+ERROR_TYPE = "array<struct<field:string,rule:int>>"
+
+
+def _too_wide_sql(value: str, decl: dict, implied: bool) -> str:
+    """SQL: a numeric value too wide for decimal(fld_len, fld_scale)."""
+    v = f"regexp_replace(trim({value}), '^[+-]', '')"
+    if implied:
+        wide = f"length(regexp_replace({v}, '^0+', '')) > {decl['fld_len']}"
+    else:
+        int_part = f"regexp_replace(get(split({v}, '\\\\.', 2), 0), '^0+', '')"
+        wide = f"length({int_part}) > {decl['fld_len'] - decl['fld_scale']}"
+    return f"coalesce(trim({value}) <> '' AND {number_ok_sql(value)} AND {wide}, false)"
+
+
+def _is_implied(decl: dict, feed_implied: bool) -> bool:
+    return bool(feed_implied) and any(r in S.IMPLIED_DECIMAL_RULES for r in (decl["rule_ids"] or []))
 
 
-def record_errors(fields: Column, decls: Column, formats) -> Column:
-    """``(field, rule)`` pairs that fail, ordered by field number then rule."""
-    per_field = F.transform(
-        F.arrays_zip(fields.alias("v"), decls.alias("d")),
-        lambda z: F.transform(
-            F.filter(F.array_sort(F.coalesce(z["d"]["rule_ids"], F.array().cast("array<int>"))),
-                     lambda r: rule_fails(r, z["v"], z["d"], formats)),
-            lambda r: F.struct(z["d"]["fld_nm"].alias("field"), r.cast("int").alias("rule"))))
-    return F.flatten(per_field)
+def _error_item(condition: str, field: str, rule: int) -> str:
+    return f"CASE WHEN {condition} THEN named_struct('field', {D.sql_str(field)}, 'rule', {rule}) END"
+
+
+class FeedRules:
+    """The registered feeds' data-field rules as flat, per-feed check expressions.
+
+    The registry is small, so it is read once on the driver and each feed's
+    checks are written out as SQL with literal formats and positions; a CASE on
+    the feed code picks them. The checks then compile into whole-stage code
+    instead of being interpreted per array element, and the expression reaches
+    the JVM in one call however many feeds are registered.
+    """
+
+    def __init__(self, specs: DataFrame, fields: DataFrame, feeds: list[str] | None = None):
+        if feeds is not None:
+            specs = specs.where(F.col("feed_cd").isin(feeds) if feeds else F.lit(False))
+        rows = (fields.where(F.col("record_role") == "D")
+                .join(specs.select("file_id", "feed_cd", "implied_dec_flg", "hash_fld_nm"), "file_id").collect())
+        self.decls: dict[str, list[dict]] = {}
+        self.implied: dict[str, bool] = {}
+        self.hash_field: dict[str, str | None] = {}
+        for r in rows:
+            self.decls.setdefault(r.feed_cd, []).append(r.asDict())
+            self.implied[r.feed_cd] = bool(r.implied_dec_flg)
+            self.hash_field[r.feed_cd] = r.hash_fld_nm
+        for decls in self.decls.values():
+            decls.sort(key=lambda d: d["fld_no"])
+
+    def _per_feed(self, feed: str, build, default: str) -> Column:
+        branches = " ".join(f"WHEN {D.sql_str(code)} THEN {build(code, self.decls[code])}"
+                            for code in sorted(self.decls))
+        return F.expr(f"CASE {feed} {branches} ELSE {default} END" if branches else default)
+
+    def _field_checks(self, code: str, decls: list[dict], fields: str, overflow: bool) -> str:
+        items = []
+        for i, d in enumerate(decls):
+            value = f"get({fields}, {i})"
+            for rule in sorted(set(d["rule_ids"] or [])):
+                if rule == S.NUMERIC_RULE:
+                    fail = f"NOT {number_ok_sql(value)}"
+                elif rule in S.IMPLIED_DECIMAL_RULES:
+                    fail = f"NOT {implied_ok_sql(value)}"
+                elif rule in DATE_RULES and d["date_fmt"]:
+                    fail = f"NOT {D.valid_sql(value, d['date_fmt'])}"
+                else:
+                    continue
+                items.append(_error_item(fail, d["fld_nm"], rule))
+            if overflow and d["data_type_cd"] in S.NUMERIC_TYPES:
+                wide = _too_wide_sql(value, d, _is_implied(d, self.implied[code]))
+                items.append(_error_item(wide, d["fld_nm"], 0))
+        if not items:
+            return f"CAST(array() AS {ERROR_TYPE})"
+        return f"CAST(array_compact(array({', '.join(items)})) AS {ERROR_TYPE})"
+
+    def errors(self, fields: str = "fields", feed: str = "feed_cd", overflow: bool = False) -> Column:
+        """``(field, rule)`` pairs a record fails, ordered by field number then rule.
+
+        ``fields`` names the column holding the record's field array. With
+        ``overflow`` a numeric value too wide for its declared decimal also
+        fails, as rule 0.
+        """
+        return self._per_feed(feed, lambda code, decls: self._field_checks(code, decls, fields, overflow),
+                              f"CAST(array() AS {ERROR_TYPE})")
+
+    def hash_amount(self, fields: str = "fields", feed: str = "feed_cd") -> Column:
+        """Exact amount of the feed's hash-total field: implied decimals shifted, else as written."""
+        def build(code, decls):
+            names = [d["fld_nm"] for d in decls]
+            hash_fld = self.hash_field.get(code)
+            if not hash_fld or hash_fld not in names:
+                return "CAST(NULL AS DECIMAL(38,8))"
+            i = names.index(hash_fld)
+            v = f"trim(get({fields}, {i}))"
+            if _is_implied(decls[i], self.implied[code]):
+                return (f"CASE WHEN {v} RLIKE '^-?\\\\d+$' THEN "
+                        f"try_cast(concat({v}, 'E-{decls[i]['fld_scale']}') AS DECIMAL(38,8)) END")
+            return f"try_cast({v} AS DECIMAL(38,8))"
+        return self._per_feed(feed, build, "CAST(NULL AS DECIMAL(38,8))")
 
 
 def split_valid_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Each delimited record with the field rules it fails; no failures means it loads."""
     lake = Lake(spark, root)
-    fmts = declared_formats(lake.feed_fields)
-    recs = delimited_data(lake).withColumn("errors", record_errors(F.col("fields"), F.col("decls"), fmts))
+    rules = feed_rules(lake, F.col("layout_cd").isin(*S.DELIMITED_LAYOUTS))
+    recs = delimited_data(lake).withColumn("errors", rules.errors("fields"))
     return recs.select("file_path", "line_no", (F.size("errors") == 0).alias("passed"), "errors")
 
 
@@ -151,7 +234,7 @@ def apply_implied_decimals(spark: SparkSession, root: str, feed_cd: str = "CBS_A
     cols, flags = [], []
     for i, d in enumerate(decls):
         if any(r in S.IMPLIED_DECIMAL_RULES for r in (d["rule_ids"] or [])):
-            amount, invalid = implied_amount(F.col("fields")[i], d["fld_scale"], 18, d["fld_scale"])
+            amount, invalid = implied_amount(F.get(F.col("fields"), i), d["fld_scale"], 18, d["fld_scale"])
             cols.append(amount.alias(d["fld_nm"].lower()))
             flags.append(invalid)
     any_invalid = F.greatest(*flags) if len(flags) > 1 else flags[0]

@@ -7,23 +7,30 @@ listed twice. All line-level jobs start from :func:`latest_lines`.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from feedlake.functions.text import EOF_MARK, strip_line_end
 
 
-def latest_lines(feed_lines: DataFrame, strip_cr: bool = True) -> DataFrame:
+def latest_lines(feed_lines: DataFrame, strip_cr: bool = True, persist: bool = True) -> DataFrame:
     """Each file at its latest ``landed_ts``, identical rows once, one trailing CR removed.
 
     The per-file maximum is a small aggregate (one row per file); the semi join
     lets adaptive execution broadcast it once measured, so the large line table
-    is not shuffled by file, where one huge file would land in one task.
+    is not shuffled by file, where one huge file would land in one task. The
+    de-duplication shuffles by whole rows, which spreads even a huge file.
+
+    The result is persisted (memory, spilling to disk): every job reads it
+    several times (roles, records, control values), and without it each branch
+    would rescan and re-shuffle the landing batch. Lost blocks are recomputed
+    from lineage if an executor goes away.
     """
     latest = feed_lines.groupBy("file_path").agg(F.max("landed_ts").alias("landed_ts"))
     lines = feed_lines.join(latest, ["file_path", "landed_ts"], "left_semi").dropDuplicates()
     if strip_cr:
         lines = lines.withColumn("line", strip_line_end(F.col("line")))
-    return lines
+    return lines.persist(StorageLevel.MEMORY_AND_DISK) if persist else lines
 
 
 def envelope_bounds(lines: DataFrame, drop_all_eof_marks: bool = False) -> DataFrame:
@@ -53,10 +60,12 @@ def envelope_bounds(lines: DataFrame, drop_all_eof_marks: bool = False) -> DataF
     return bounds
 
 
-def with_roles(lines: DataFrame, drop_all_eof_marks: bool = False) -> DataFrame:
+def with_roles(lines: DataFrame, drop_all_eof_marks: bool = False, persist: bool = True) -> DataFrame:
     """Tag each line ``H`` (header), ``D`` (data), ``T`` (trailer) or ``Z`` (end-of-file mark).
 
     Position decides, never text: a data line equal to the trailer stays ``D``.
+    The tagged lines are persisted, as the record and control-value branches
+    of a load both read them.
     """
     bounds = envelope_bounds(lines, drop_all_eof_marks)
     no = F.col("line_no")
@@ -65,7 +74,8 @@ def with_roles(lines: DataFrame, drop_all_eof_marks: bool = False) -> DataFrame:
             .when(no == F.col("hdr_no"), "H")
             .when(no == F.col("trl_no"), "T")
             .otherwise("D"))
-    return lines.join(bounds, "file_path", "left").withColumn("role", role).drop("hdr_no", "trl_no", "z_no")
+    tagged = lines.join(bounds, "file_path", "left").withColumn("role", role).drop("hdr_no", "trl_no", "z_no")
+    return tagged.persist(StorageLevel.MEMORY_AND_DISK) if persist else tagged
 
 
 def data_lines(lines_with_roles: DataFrame, enveloped: "Column | bool") -> DataFrame:

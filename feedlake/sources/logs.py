@@ -31,7 +31,7 @@ def last_group_value(line, pattern: str, case_insensitive: bool = True):
 def hour_folder(path) -> dict:
     """Business date, hour and country of an hourly log path."""
     return {
-        "biz_dt": F.to_date(F.regexp_extract(path, HOUR_FOLDER, 3), "yyyy-MM-dd"),
+        "biz_dt": F.try_to_timestamp(F.regexp_extract(path, HOUR_FOLDER, 3), F.lit("yyyy-MM-dd")).cast("date"),
         "hour": F.regexp_extract(path, HOUR_FOLDER, 4).try_cast("int"),
         "ctry_cd": F.regexp_extract(path, HOUR_FOLDER, 2),
     }

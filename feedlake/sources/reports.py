@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from feedlake import spec as S
 from feedlake.operators.parsing import csv_cells, field_meta
-from feedlake.operators.rules import declared_formats, record_errors
+from feedlake.operators.rules import feed_rules
 from feedlake.sources.lines import latest_lines
 from feedlake.tables import Lake, feed_codes, lines_of
 
@@ -51,14 +51,14 @@ def locate_report_headers(spark: SparkSession, root: str) -> DataFrame:
     joined = files.join(found, "file_path", "left")
     exploded = joined.select("file_path", "header_line_no", F.posexplode("decls").alias("k", "d"), "col_idx")
     return exploded.select("file_path", F.col("d.fld_nm").alias("fld_nm"), "header_line_no",
-                           F.when(F.col("header_line_no").isNotNull(), F.col("col_idx")[F.col("k")])
+                           F.when(F.col("header_line_no").isNotNull(), F.get(F.col("col_idx"), F.col("k")))
                            .cast("int").alias("col_idx"))
 
 
 def ingest_report_csv_feed(spark: SparkSession, root: str) -> DataFrame:
     """Report CSV files loaded past their preamble, fields taken by aliased header columns."""
     lake = Lake(spark, root)
-    formats = declared_formats(lake.feed_fields)
+    rules = feed_rules(lake, F.col("layout_cd") == "CSVR")
     lines = report_lines(lake)
     found = header_rows(lines)
     body = lines.join(found, "file_path").where(F.col("line_no") > F.col("header_line_no"))
@@ -67,9 +67,9 @@ def ingest_report_csv_feed(spark: SparkSession, root: str) -> DataFrame:
     kept = body.where(F.size("_cells") >= F.col("header_width"))
     values = F.transform(F.arrays_zip(F.col("decls").alias("d"), F.col("col_idx").alias("i")),
                          lambda z: F.when(z["d"]["data_type_cd"].isin(*S.NUMERIC_TYPES),
-                                          F.replace(F.col("_cells")[z["i"]], F.lit(","), F.lit("")))
-                         .otherwise(F.col("_cells")[z["i"]]))
-    checked = kept.withColumn("_errors", record_errors(values, F.col("decls"), formats))
+                                          F.replace(F.get(F.col("_cells"), z["i"]), F.lit(","), F.lit("")))
+                         .otherwise(F.get(F.col("_cells"), z["i"])))
+    checked = kept.withColumn("_values", values).withColumn("_errors", rules.errors("_values"))
     tallies = (checked.groupBy("file_path")
                .agg(F.count_if(F.size("_errors") == 0).alias("loaded_rows"),
                     F.count_if(F.size("_errors") > 0).alias("rejected_rows")))
