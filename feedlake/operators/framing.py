@@ -23,7 +23,7 @@ def tag_envelope_lines(spark: SparkSession, root: str) -> DataFrame:
     """Tag each line of header/trailer deliveries as H, D, T or Z by position."""
     lake = Lake(spark, root)
     feeds = feed_codes(lake.feed_specs, F.col("ctl_mode_cd") == "HT")
-    return envelope_roles(latest_lines(lines_of(lake, feeds)))
+    return envelope_roles(latest_lines(lines_of(lake, feeds), deliveries=lake.feed_lines))
 
 
 def scrub_lines(lines: DataFrame, rules=DEFAULT_CONTROL_REPLACEMENTS) -> DataFrame:
@@ -94,7 +94,7 @@ def _shaped_lines(lake: Lake, condition, drop_all_eof_marks: bool = False, envel
     meta = specs.where(F.col("feed_cd").isin(feeds)).select(
         "feed_cd", "layout_cd", "ctl_mode_cd", "n_fields", "rec_len", "implied_dec_flg", "skip_malformed_flg",
         "hash_fld_nm", "error_limit", "waivers", "file_id", "load_type_cd", "hdr_ind", "trl_ind")
-    lines = with_roles(latest_lines(lines_of(lake, feeds)), drop_all_eof_marks)
+    lines = with_roles(latest_lines(lines_of(lake, feeds), deliveries=lake.feed_lines), drop_all_eof_marks)
     lines = lines.join(F.broadcast(meta), "feed_cd")
     enveloped = F.col("ctl_mode_cd") == "HT" if envelope is None else F.lit(envelope)
     return data_lines(lines, enveloped)

@@ -9,15 +9,18 @@ from feedlake.functions.paths import is_control_file
 from feedlake.sources.lines import data_lines, latest_lines, with_roles
 from feedlake.tables import Lake, feed_codes, lines_of
 
-# One CSV cell: a double-quoted run (doubled quotes inside) or text up to the next comma.
-CSV_CELL = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV cell: a double-quoted run (doubled quotes inside, any text after the closing
+# quote up to the next comma), a quoted run left open to the end of the line, or plain
+# text up to the next comma.
+CSV_CELL = r'(?:^|,)("(?:[^"]|"")*"[^,]*|"(?:[^"]|"")*$|[^,]*)'
+QUOTED_CELL = r'^"((?:[^"]|"")*)"?(.*)$'
 
 
 def csv_unquote(cell: Column) -> Column:
-    """Remove enclosing quotes of a quoted cell and undouble its inner quotes."""
-    quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(cell)
+    """A quoted cell's text: enclosing quotes removed, doubled quotes undoubled, and any
+    text after the closing quote kept."""
+    inner = F.replace(F.regexp_extract(cell, QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), F.concat(inner, F.regexp_extract(cell, QUOTED_CELL, 2))).otherwise(cell)
 
 
 def csv_cells(line: Column) -> Column:
@@ -39,7 +42,7 @@ def field_meta(specs: DataFrame, fields: DataFrame) -> DataFrame:
 def delimited_lines(lake: Lake, layouts=S.DELIMITED_LAYOUTS, roles: bool = False) -> DataFrame:
     """Latest lines of delimited feeds (no control files), with their feed's layout."""
     feeds = feed_codes(lake.feed_specs, F.col("layout_cd").isin(*layouts))
-    lines = latest_lines(lines_of(lake, feeds)).where(~is_control_file(F.col("file_path")))
+    lines = latest_lines(lines_of(lake, feeds), deliveries=lake.feed_lines).where(~is_control_file(F.col("file_path")))
     if roles:
         lines = with_roles(lines)
     layout = lake.feed_specs.where(F.col("feed_cd").isin(feeds)).select("feed_cd", "layout_cd", "ctl_mode_cd")
@@ -61,7 +64,7 @@ def fixed_data_lines(lake: Lake, layouts=S.FIXED_LAYOUTS) -> DataFrame:
     """Data lines of fixed-width feeds: every U+001A line dropped, first and last excluded."""
     meta = field_meta(lake.feed_specs, lake.feed_fields)
     feeds = feed_codes(lake.feed_specs, F.col("layout_cd").isin(*layouts))
-    lines = with_roles(latest_lines(lines_of(lake, feeds)), drop_all_eof_marks=True)
+    lines = with_roles(latest_lines(lines_of(lake, feeds), deliveries=lake.feed_lines), drop_all_eof_marks=True)
     lines = data_lines(lines, True)
     return lines.join(F.broadcast(meta.where(F.col("feed_cd").isin(feeds))), "feed_cd")
 

@@ -57,7 +57,7 @@ def envelope_lines(lake: Lake, condition) -> DataFrame:
     """Latest lines with roles of the feeds meeting ``condition``, with envelope metadata."""
     specs = envelope_meta(lake.feed_specs, lake.feed_fields)
     feeds = feed_codes(lake.feed_specs, condition)
-    lines = with_roles(latest_lines(lines_of(lake, feeds)))
+    lines = with_roles(latest_lines(lines_of(lake, feeds), deliveries=lake.feed_lines))
     return lines.join(F.broadcast(specs.where(F.col("feed_cd").isin(feeds))), "feed_cd")
 
 
@@ -146,7 +146,7 @@ def match_control_file_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each data file of side-car-controlled feeds with its control-file line."""
     lake = Lake(spark, root)
     feeds = feed_codes(lake.feed_specs, F.col("ctl_mode_cd") == "CF")
-    matches = control_file_matches(latest_lines(lines_of(lake, feeds)))
+    matches = control_file_matches(latest_lines(lines_of(lake, feeds), deliveries=lake.feed_lines))
     return matches.select("file_path", "matched", "ctl_path", "ctl_line_no", "declared_rows", "declared_total")
 
 

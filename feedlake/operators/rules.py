@@ -228,7 +228,7 @@ def apply_implied_decimals(spark: SparkSession, root: str, feed_cd: str = "CBS_A
     decls = [r.asDict() for r in lake.feed_fields.join(lake.feed_specs.where(F.col("feed_cd") == feed_cd), "file_id")
              .where(F.col("record_role") == "D").orderBy("fld_no").collect()]
     n = len(decls)
-    lines = data_lines(with_roles(latest_lines(lines_of(lake, [feed_cd]))), True)
+    lines = data_lines(with_roles(latest_lines(lines_of(lake, [feed_cd]), deliveries=lake.feed_lines)), True)
     fields = F.split(F.col("line"), r"\|", -1)
     lines = lines.withColumn("fields", fields).where(F.size("fields") == n)
     cols, flags = [], []

@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame, functions as F
 from feedlake.functions.text import EOF_MARK, strip_line_end
 
 
-def latest_lines(feed_lines: DataFrame, strip_cr: bool = True, persist: bool = True) -> DataFrame:
+def latest_lines(feed_lines: DataFrame, strip_cr: bool = True, persist: bool = True,
+                 deliveries: DataFrame | None = None) -> DataFrame:
     """Each file at its latest ``landed_ts``, identical rows once, one trailing CR removed.
 
+    ``deliveries`` is the whole line table when ``feed_lines`` is a subset of
+    it: a path's latest delivery is then judged over every row landed at that
+    path, whichever feed they name.
+
     The per-file maximum is a small aggregate (one row per file); the semi join
     lets adaptive execution broadcast it once measured, so the large line table
     is not shuffled by file, where one huge file would land in one task. The
@@ -26,7 +31,8 @@ def latest_lines(feed_lines: DataFrame, strip_cr: bool = True, persist: bool = T
     would rescan and re-shuffle the landing batch. Lost blocks are recomputed
     from lineage if an executor goes away.
     """
-    latest = feed_lines.groupBy("file_path").agg(F.max("landed_ts").alias("landed_ts"))
+    source = feed_lines if deliveries is None else deliveries
+    latest = source.groupBy("file_path").agg(F.max("landed_ts").alias("landed_ts"))
     lines = feed_lines.join(latest, ["file_path", "landed_ts"], "left_semi").dropDuplicates()
     if strip_cr:
         lines = lines.withColumn("line", strip_line_end(F.col("line")))

@@ -50,7 +50,7 @@ def access_log_lines(lake: Lake, feed_cd: str, biz_dt: _dt.date | None = None, h
     if biz_dt is not None:
         folder = biz_dt.strftime("%Y-%m-%d") + (f"-{hour:02d}" if hour is not None else r"-\d{2}")
         raw = raw.where(F.col("file_path").rlike(f"/{folder}/[^/]*$"))
-    return latest_lines(raw)
+    return latest_lines(raw, deliveries=lake.feed_lines)
 
 
 def ingest_access_logs(spark: SparkSession, root: str, feed_cd: str = "WEB_ACCESS_H01",
@@ -111,7 +111,7 @@ def ingest_multiline_logs(spark: SparkSession, root: str) -> DataFrame:
     specs = lake.feed_specs.where(F.col("layout_cd") == "MLOG").select("feed_cd", "record_start_regex").collect()
     out = None
     for spec in specs:
-        recs = multiline_records(latest_lines(lines_of(lake, [spec.feed_cd])), spec.record_start_regex)
+        recs = multiline_records(latest_lines(lines_of(lake, [spec.feed_cd]), deliveries=lake.feed_lines), spec.record_start_regex)
         cols = [F.regexp_extract(F.col("record"), rx, 0).alias(name.lower())
                 for name, rx in _field_regexes(lake, spec.feed_cd)]
         part = recs.select("file_path", "start_line_no", "n_lines", *cols)

@@ -40,7 +40,7 @@ def report_lines(lake: Lake) -> DataFrame:
     feeds = feed_codes(lake.feed_specs, F.col("layout_cd") == "CSVR")
     meta = field_meta(lake.feed_specs, lake.feed_fields).where(F.col("feed_cd").isin(feeds)).select(
         "feed_cd", "decls", "n_fields", "implied_dec_flg")
-    return latest_lines(lines_of(lake, feeds)).join(F.broadcast(meta), "feed_cd")
+    return latest_lines(lines_of(lake, feeds), deliveries=lake.feed_lines).join(F.broadcast(meta), "feed_cd")
 
 
 def locate_report_headers(spark: SparkSession, root: str) -> DataFrame:
