@@ -66,12 +66,12 @@ def envelope_bounds(lines: DataFrame, drop_all_eof_marks: bool = False) -> DataF
     return bounds
 
 
-def with_roles(lines: DataFrame, drop_all_eof_marks: bool = False, persist: bool = True) -> DataFrame:
+def with_roles(lines: DataFrame, drop_all_eof_marks: bool = False, persist: bool = False) -> DataFrame:
     """Tag each line ``H`` (header), ``D`` (data), ``T`` (trailer) or ``Z`` (end-of-file mark).
 
     Position decides, never text: a data line equal to the trailer stays ``D``.
-    The tagged lines are persisted, as the record and control-value branches
-    of a load both read them.
+    With ``persist`` the tagged lines are kept for jobs whose record and
+    control-value branches both read them.
     """
     bounds = envelope_bounds(lines, drop_all_eof_marks)
     no = F.col("line_no")
