@@ -52,7 +52,7 @@ def stitch(data: DataFrame, measure, capacity, block_lines: int = BLOCK_LINES) -
     task. Returns ``(file_path, first_line_no, n_lines, record, overflow, ...)``.
     """
     df = data.withColumn("_m", measure).withColumn("_cap", capacity)
-    df = running_sum_before(df, "_m", "_before", block_lines=block_lines)
+    df = running_sum_before(df, "_m", "_before", block_lines=block_lines, ties="line")
     df = df.withColumn("_rec", F.when(F.col("_cap") > 0, F.floor(F.col("_before") / F.col("_cap")))
                        .otherwise(F.col("line_no")))
     keep = [c for c in data.columns if c not in ("file_path", "line_no", "line")]

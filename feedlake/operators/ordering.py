@@ -14,8 +14,9 @@ BLOCK_LINES = 1 << 16
 
 
 def running_sum_before(df: DataFrame, value: str, out: str, key: str = "file_path",
-                       order: str = "line_no", block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over earlier rows (by ``order``) of the same ``key``."""
+                       order: str = "line_no", block_lines: int = BLOCK_LINES, ties: str | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over earlier rows (by ``order``, then ``ties``) of
+    the same ``key``."""
     blocked = df.withColumn("_blk", F.floor((F.col(order) - 1) / block_lines))
     totals = blocked.groupBy(key, "_blk").agg(F.sum(value).alias("_blk_sum"))
     offsets = totals.withColumn(
@@ -23,7 +24,8 @@ def running_sum_before(df: DataFrame, value: str, out: str, key: str = "file_pat
         F.coalesce(F.sum("_blk_sum").over(
             Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).drop("_blk_sum")
-    inner = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    sort = [order] + ([ties] if ties else [])
+    inner = Window.partitionBy(key, "_blk").orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
     return (blocked.join(offsets, [key, "_blk"])
             .withColumn(out, F.col("_blk_off") + F.coalesce(F.sum(value).over(inner), F.lit(0)))
             .drop("_blk", "_blk_off"))

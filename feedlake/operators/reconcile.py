@@ -167,7 +167,7 @@ def merge_parts(lines: DataFrame, sep: str = "\u0007") -> DataFrame:
                                                    F.regexp_extract(path, PART_PATTERN, 3)))
              .withColumn("part_no", F.regexp_extract(path, PART_PATTERN, 2).try_cast("int")))
     body = parts.where(F.col("role") == "D").withColumn("_one", F.lit(1))
-    body = running_sum_before(body, "_one", "_idx")
+    body = running_sum_before(body, "_one", "_idx", ties="line")
     per_part = (parts.groupBy("delivery_path", "part_no")
                 .agg(F.count_if(F.col("role") == "D").alias("_n"),
                      F.max(F.when(F.col("role") == "H", F.col("line"))).alias("_hdr"),

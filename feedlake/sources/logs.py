@@ -95,7 +95,7 @@ def multiline_records(lines: DataFrame, start_regex: str) -> DataFrame:
     a large file is not one task; lines before the first opening line drop.
     """
     opens = F.col("line").rlike(start_regex).cast("int")
-    df = running_sum_before(lines.withColumn("_open", opens), "_open", "_before")
+    df = running_sum_before(lines.withColumn("_open", opens), "_open", "_before", ties="line")
     df = df.withColumn("_rec", F.col("_before") + F.col("_open")).where(F.col("_rec") > 0)
     return (df.groupBy("file_path", "_rec")
             .agg(F.min("line_no").alias("start_line_no"), F.count("*").cast("int").alias("n_lines"),
