@@ -372,3 +372,27 @@ SELECT policy, site_id, biz_dt,
        CASE WHEN has_rows THEN biz_dt WHEN policy LIKE 'PREVIOUS%' THEN prev END AS source_biz_dt
 FROM cal, pol
 """
+
+PUBLISH_WAREHOUSE_EXTRACT_SQL = """
+WITH h AS (SELECT DISTINCT * FROM account_history WHERE site_id IS NOT NULL),
+c AS (SELECT DISTINCT site_id, biz_dt, proc_instance_id FROM h),
+ok AS (SELECT DISTINCT proc_instance_id FROM run_log WHERE proc_status_cd = 'S'),
+ch AS (SELECT site_id, biz_dt,
+              coalesce(max(c.proc_instance_id) FILTER (WHERE ok.proc_instance_id IS NOT NULL),
+                       max(c.proc_instance_id)) AS pid
+       FROM c LEFT JOIN ok USING (proc_instance_id) GROUP BY site_id, biz_dt),
+span AS (SELECT site_id, min(biz_dt) AS lo, max(biz_dt) AS hi FROM ch GROUP BY site_id),
+req AS (SELECT site_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS req_dt FROM span),
+src AS (SELECT r.site_id, r.req_dt,
+               (SELECT max(ch.biz_dt) FROM ch WHERE ch.site_id = r.site_id AND ch.biz_dt <= r.req_dt) AS source_biz_dt
+        FROM req r)
+SELECT h.acct_no, h.site_id, s.req_dt AS biz_dt, s.source_biz_dt, h.proc_instance_id, h.proc_ts,
+       regexp_replace(h.cust_nm, '[\\x{1A}\\x{D800}-\\x{DFFF}\\x{FFFD}-\\x{FFFF}\\x{10000}-\\x{10FFFF}]', ' ', 'g')
+         AS cust_nm,
+       h.id_no, h.product_cd, h.open_dt, h.bal_amt, h.int_rate, h.acct_stat_cd,
+       regexp_replace(h.remarks, '[\\x{1A}\\x{D800}-\\x{DFFF}\\x{FFFD}-\\x{FFFF}\\x{10000}-\\x{10FFFF}]', ' ', 'g')
+         AS remarks,
+       h.doc_ref, '20260501070000000.1' AS proc_instance_id_2, TIMESTAMP '2026-05-01 07:00:00' AS proc_ts_2
+FROM src s JOIN ch ON ch.site_id = s.site_id AND ch.biz_dt = s.source_biz_dt
+JOIN h ON h.site_id = s.site_id AND h.biz_dt = s.source_biz_dt AND h.proc_instance_id = ch.pid
+"""

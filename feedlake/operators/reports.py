@@ -253,3 +253,40 @@ SELECT r.proc_instance_id, r.proc_id, r.biz_dt, r.proc_status_cd,
        CASE WHEN r.proc_status_cd = 'S' THEN coalesce(t.rows_inserted, 0) ELSE 0 END AS rows_inserted
 FROM runs r LEFT JOIN top t USING (proc_instance_id)
 """
+
+FILE_RECEPTION_REPORT_SQL = """
+WITH runs AS (SELECT f.feed_cd, r.* FROM run_log r JOIN feed_specs f ON r.proc_id = 'LD_' || f.feed_cd),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY feed_cd
+                                 ORDER BY proc_start_dt DESC NULLS LAST, proc_instance_id DESC) AS rn FROM runs)
+           WHERE rn = 1),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY proc_instance_id ORDER BY stage_id DESC) AS rn
+                       FROM (SELECT DISTINCT * FROM stage_log)) WHERE rn = 1)
+SELECT l.feed_cd, l.proc_instance_id, l.biz_dt, l.file_nm, t.stage_id, t.stage_status_cd, t.rows_input,
+       t.rows_inserted
+FROM latest l LEFT JOIN top t USING (proc_instance_id)
+"""
+
+LOAD_PROGRESS_REPORT_SQL = """
+WITH runs AS (SELECT f.feed_cd, f.target_tbl_nm, r.* FROM run_log r JOIN feed_specs f ON r.proc_id = 'LD_' || f.feed_cd),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY feed_cd
+                                 ORDER BY proc_start_dt DESC NULLS LAST, proc_instance_id DESC) AS rn FROM runs)
+           WHERE rn = 1),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY proc_instance_id ORDER BY stage_id DESC) AS rn
+                       FROM (SELECT DISTINCT * FROM stage_log)) WHERE rn = 1)
+SELECT l.feed_cd, l.proc_instance_id, l.biz_dt, l.proc_status_cd, t.stage_id AS current_stage_id,
+       t.stage_status_cd AS current_stage_status, l.target_tbl_nm
+FROM latest l LEFT JOIN top t USING (proc_instance_id)
+"""
+
+RECONCILE_HASH_TOTALS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM stage_log),
+l AS (SELECT * FROM s WHERE stage_id = 214 AND hashsum_fld IS NOT NULL),
+rej AS (SELECT proc_instance_id, rows_rejected FROM s WHERE stage_id = 213),
+f AS (SELECT r.proc_instance_id, sp.waivers FROM run_log r LEFT JOIN feed_specs sp ON r.proc_id = 'LD_' || sp.feed_cd)
+SELECT l.proc_instance_id, l.hashsum_fld, l.src_hashsum_amt AS src_total, l.tgt_hashsum_amt AS tgt_total,
+       CAST(coalesce(l.src_hashsum_amt, 0) - coalesce(l.tgt_hashsum_amt, 0) AS DECIMAL(38,4)) AS difference,
+       CASE WHEN rej.rows_rejected > 0 THEN 'SKIPPED'
+            WHEN coalesce(l.src_hashsum_amt, 0) = coalesce(l.tgt_hashsum_amt, 0) THEN 'PASS'
+            WHEN list_contains(f.waivers, 'HASH') THEN 'WAIVED' ELSE 'FAIL' END AS verdict
+FROM l LEFT JOIN rej USING (proc_instance_id) LEFT JOIN f USING (proc_instance_id)
+"""

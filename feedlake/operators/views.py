@@ -195,3 +195,19 @@ SELECT f.feed_cd, f.target_tbl_nm, f.fld_nm,
             ELSE 'VISIBLE' END AS class
 FROM f LEFT JOIN p ON p.src_sys_nm = f.src_sys_cd AND p.t = lower(f.target_tbl_nm) AND p.c = lower(f.fld_nm)
 """
+
+MASKED_VIEW_SQL = """
+WITH p AS (SELECT lower(fld_nm) AS c, bool_or(policy_cd = 'D') AS denied, bool_or(policy_cd = 'S') AS sensitive
+           FROM column_policy WHERE src_sys_nm = 'CBS' AND lower(hive_tbl_nm) = 'cbs_acctbal' GROUP BY 1)
+SELECT acct_no, site_id, biz_dt,
+       CASE WHEN (SELECT bool_or(sensitive AND NOT denied) FROM p WHERE c = 'cust_nm') THEN NULL ELSE cust_nm END
+         AS cust_nm,
+       product_cd, open_dt, bal_amt, int_rate, acct_stat_cd, doc_ref, proc_instance_id, proc_ts
+FROM account_history
+"""
+
+SENSITIVE_VIEW_SQL = """
+SELECT acct_no, site_id, biz_dt, cust_nm, product_cd, open_dt, bal_amt, int_rate, acct_stat_cd, doc_ref,
+       proc_instance_id, proc_ts
+FROM account_history
+"""
