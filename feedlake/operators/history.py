@@ -396,3 +396,9 @@ SELECT h.acct_no, h.site_id, s.req_dt AS biz_dt, s.source_biz_dt, h.proc_instanc
 FROM src s JOIN ch ON ch.site_id = s.site_id AND ch.biz_dt = s.source_biz_dt
 JOIN h ON h.site_id = s.site_id AND h.biz_dt = s.source_biz_dt AND h.proc_instance_id = ch.pid
 """
+
+EXPORT_FILTERED_EXTRACT_SQL = """
+SELECT acct_no, site_id, biz_dt, proc_instance_id, proc_ts, cust_nm, id_no, product_cd, open_dt, bal_amt, int_rate,
+       acct_stat_cd, remarks, doc_ref
+FROM account_history WHERE site_id IS NOT NULL
+"""

@@ -307,3 +307,17 @@ def profile_feed_columns(spark: SparkSession, root: str) -> DataFrame:
     """Profile of every field of the delimited feeds."""
     vals = explode_values(delimited_data(Lake(spark, root)))
     return profile_values(vals).select("feed_cd", "fld_nm", "values", "blanks", "max_len", "approx_distinct")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names); the tests
+# compare the type conformance above with it.
+CONFORM_FIELD_NAMES_TYPES_SQL = """
+SELECT s.feed_cd, f.fld_no,
+       trim(regexp_replace(regexp_replace(f.fld_nm, '[^A-Za-z0-9_]', '_', 'g'), '_+', '_', 'g'), '_') AS col_nm,
+       CASE WHEN f.date_fmt IS NOT NULL THEN 'timestamp'
+            WHEN f.data_type_cd IN ('D', 'T') THEN 'timestamp'
+            WHEN f.data_type_cd IN ('N', 'S', 'P') THEN 'decimal(' || least(f.fld_len, 38) || ',' || f.fld_scale || ')'
+            ELSE 'string' END AS spark_type
+FROM (SELECT DISTINCT * FROM feed_fields) f JOIN feed_specs s USING (file_id)
+WHERE f.record_role = 'D'
+"""

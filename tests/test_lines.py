@@ -251,3 +251,16 @@ def test_extract_control_totals(spark, case):
                 row[7] = round(d, 2) if d is not None and d.is_finite() and abs(d) < Decimal(10) ** 36 else None
         exp.append(tuple(row))
     check(reconcile.extract_control_totals(spark, root), exp, "extract_control_totals")
+
+
+def test_parse_delimited_records(spark, case):
+    root, (files, feed_of, specs, _) = case
+    exp = []
+    for fp, lines in files.items():
+        s = specs[feed_of[fp]]
+        if s["layout_cd"] not in brute.DELIMITED or fp.lower().endswith(".ctl"):
+            continue
+        for no, t in lines:
+            parts = brute.split(t, s["layout_cd"])
+            exp.append((fp, no, len(parts), tuple(parts)))
+    check(parsing.parse_delimited_records(spark, root), exp, "parse_delimited_records")
