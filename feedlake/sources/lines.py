@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 from feedlake.functions.text import EOF_MARK, strip_line_end
 
 
-def latest_lines(feed_lines: DataFrame, strip_cr: bool = True, persist: bool = True,
+def latest_lines(feed_lines: DataFrame, strip_cr: bool = True, persist: bool = False,
                  deliveries: DataFrame | None = None) -> DataFrame:
     """Each file at its latest ``landed_ts``, identical rows once, one trailing CR removed.
 
@@ -26,10 +26,9 @@ def latest_lines(feed_lines: DataFrame, strip_cr: bool = True, persist: bool = T
     is not shuffled by file, where one huge file would land in one task. The
     de-duplication shuffles by whole rows, which spreads even a huge file.
 
-    The result is persisted (memory, spilling to disk): every job reads it
-    several times (roles, records, control values), and without it each branch
-    would rescan and re-shuffle the landing batch. Lost blocks are recomputed
-    from lineage if an executor goes away.
+    With ``persist`` the result is kept (memory, spilling to disk) for jobs
+    that read it from several branches; lost blocks are recomputed from
+    lineage if an executor goes away.
     """
     source = feed_lines if deliveries is None else deliveries
     latest = source.groupBy("file_path").agg(F.max("landed_ts").alias("landed_ts"))
@@ -46,24 +45,33 @@ def envelope_bounds(lines: DataFrame, drop_all_eof_marks: bool = False) -> DataF
     ``drop_all_eof_marks`` every line equal to U+001A is set aside instead.
     Of the remaining lines the first is the header and the last the trailer;
     a one-line file has no trailer.
+
+    One aggregate pass over the lines: the trailer of a file ending in a mark
+    is the greatest other line, which is the greatest non-mark line when the
+    file holds one mark, and the line before the mark when its numbers are
+    contiguous.
     """
+    mark = F.col("line") == EOF_MARK
+    no = F.col("line_no")
+    agg = (lines.groupBy("file_path")
+           .agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last"),
+                F.max_by("line", "line_no").alias("_last_line"), F.count("*").alias("_n"),
+                F.count_if(mark).alias("_marks"), F.min(F.when(~mark, no)).alias("_first_plain"),
+                F.max(F.when(~mark, no)).alias("_last_plain")))
     if drop_all_eof_marks:
-        body = lines.where(F.col("line") != EOF_MARK)
-        marks = None
-    else:
-        last = (lines.groupBy("file_path")
-                .agg(F.max("line_no").alias("last_no"), F.max_by("line", "line_no").alias("last_line")))
-        marks = last.where(F.col("last_line") == EOF_MARK).select("file_path", F.col("last_no").alias("z_no"))
-        body = (lines.join(marks, "file_path", "left")
-                .where(F.col("z_no").isNull() | (F.col("line_no") != F.col("z_no"))))
-    bounds = (body.groupBy("file_path")
-              .agg(F.min("line_no").alias("hdr_no"), F.max("line_no").alias("trl_no"))
-              .withColumn("trl_no", F.when(F.col("trl_no") != F.col("hdr_no"), F.col("trl_no"))))
-    if marks is not None:
-        bounds = bounds.join(marks, "file_path", "full")
+        hdr, trl, z = F.col("_first_plain"), F.col("_last_plain"), F.lit(None).cast("bigint")
     else:
-        bounds = bounds.withColumn("z_no", F.lit(None).cast("bigint"))
-    return bounds
+        ends_marked = F.col("_last_line") == EOF_MARK
+        contiguous = F.col("_n") == F.col("_last") - F.col("_first") + 1
+        z = F.when(ends_marked, F.col("_last"))
+        hdr = F.when(ends_marked & (F.col("_n") == 1), F.lit(None)).otherwise(F.col("_first"))
+        trl = (F.when(~ends_marked, F.col("_last"))
+               .when(F.col("_marks") == 1, F.col("_last_plain"))
+               .when(contiguous, F.col("_last") - 1)
+               .otherwise(F.col("_last_plain")))
+    bounds = agg.select("file_path", hdr.cast("bigint").alias("hdr_no"), trl.cast("bigint").alias("trl_no"),
+                        z.alias("z_no"))
+    return bounds.withColumn("trl_no", F.when(F.col("trl_no") != F.col("hdr_no"), F.col("trl_no")))
 
 
 def with_roles(lines: DataFrame, drop_all_eof_marks: bool = False, persist: bool = False) -> DataFrame:
