@@ -3,7 +3,6 @@ broken over several lines, and quarantine of wrong-shaped lines."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlake import spec as S
@@ -67,12 +66,7 @@ def stitch(data: DataFrame, measure, capacity, block_lines: int = BLOCK_LINES) -
 
 
 def drop_failed_files(records: DataFrame) -> DataFrame:
-    """Records of files in which no record overflowed.
-
-    The records are persisted because they feed both the per-file check and
-    the result.
-    """
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    """Records of files in which no record overflowed."""
     failed = records.groupBy("file_path").agg(F.max("overflow").alias("_failed"))
     return records.join(failed.where(~F.col("_failed")).select("file_path"), "file_path", "left_semi")
 

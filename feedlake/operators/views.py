@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from feedlake import spec as S
 from feedlake.tables import Lake
 
 LINEAGE = ("proc_instance_id", "proc_ts")

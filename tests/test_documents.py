@@ -25,6 +25,8 @@ DOC_FEED = "DOC_LOANIMG_D01"
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request, data_dir):
     root = os.path.join(data_dir, request.param)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {request.param} tables")
     return root, brute.load(root)
 
 

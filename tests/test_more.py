@@ -11,7 +11,6 @@ import io
 import os
 import re
 import zipfile
-from decimal import Decimal
 
 import duckdb
 import pytest
@@ -25,6 +24,8 @@ from tests.compare import assert_same, rows_of, spark_rows
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request, data_dir):
     root = os.path.join(data_dir, request.param)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {request.param} tables")
     return root, brute.load(root)
 
 
