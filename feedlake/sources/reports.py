@@ -69,7 +69,7 @@ def ingest_report_csv_feed(spark: SparkSession, root: str) -> DataFrame:
                          lambda z: F.when(z["d"]["data_type_cd"].isin(*S.NUMERIC_TYPES),
                                           F.replace(F.get(F.col("_cells"), z["i"]), F.lit(","), F.lit("")))
                          .otherwise(F.get(F.col("_cells"), z["i"])))
-    checked = kept.withColumn("_values", values).withColumn("_errors", rules.errors("_values"))
+    checked = kept.withColumn("_values", values).withColumn("_errors", rules.errors("_values", overflow=True))
     tallies = (checked.groupBy("file_path")
                .agg(F.count_if(F.size("_errors") == 0).alias("loaded_rows"),
                     F.count_if(F.size("_errors") > 0).alias("rejected_rows")))

@@ -170,6 +170,10 @@ def test_stamp_lineage(spark, case):
 def test_check_load_guards(spark, case):
     root, _ = case
     out = {r["file_path"]: r for r in ingest.check_load_guards(spark, root).collect()}
+    failing: dict[str, int] = {}
+    for r in rules.split_valid_rejects(spark, root).collect():
+        failing[r["file_path"]] = failing.get(r["file_path"], 0) + (not r["passed"])
+    assert {k: v["rejected"] for k, v in out.items()} == {k: failing.get(k, 0) for k in out}
     for r in out.values():
         want = "SKIP" if r["raw"] == 0 and r["declared"] == 0 else (
             "ABORT" if r["raw"] == 0 and r["rejected"] > 0 else "PROCEED")

@@ -266,3 +266,23 @@ def test_parse_delimited_records(spark, case):
             parts = brute.split(t, s["layout_cd"])
             exp.append((fp, no, len(parts), tuple(parts)))
     check(parsing.parse_delimited_records(spark, root), exp, "parse_delimited_records")
+
+
+def test_split_valid_rejects(spark, case):
+    root, (files, feed_of, specs, fields) = case
+    implied = set(range(12, 22)) | set(range(52, 60))
+    dates = {r for r in range(5, 62) if r not in implied and r != 25}
+    errors: dict[tuple, list] = {}
+    for fp, no, d, v in _values(files, feed_of, specs, fields):
+        errs = errors.setdefault((fp, no), [])
+        for r in sorted(set(d["rule_ids"] or [])):
+            bad = ((r == 25 and not brute.number_ok(v)) or (r in implied and not brute.implied_ok(v))
+                   or (r in dates and d["date_fmt"] and not brute.parse_date(v, d["date_fmt"])[1]))
+            if bad:
+                errs.append((d["fld_nm"], r))
+    exp = [(fp, no, not errs, tuple((f, r) for f, r in errs)) for (fp, no), errs in errors.items()]
+    cols, got = spark_rows(rules.split_valid_rejects(spark, root))
+    got = [(fp, no, ok, tuple((e[0][1], e[1][1]) if isinstance(e[0], tuple) else e for e in errs))
+           for fp, no, ok, errs in got]
+    # Lines repeated under one number (in the odd tables) give one key here and two rows there.
+    assert_same(sorted(set(got), key=repr), sorted(set(exp), key=repr), "split_valid_rejects")
