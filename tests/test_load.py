@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from feedlake.operators import framing
 from feedlake.plans.load import load_feeds
 
 
@@ -28,3 +29,17 @@ def test_load_writes_and_reruns(spark, data_dir, scratch_dir):
     load_feeds(spark, root, out, proc_ts=_dt.datetime(2026, 5, 1, 7, 0))
     assert spark.read.parquet(f"{out}/curated/cbs_acctbal").count() == typed_rows
     assert spark.read.parquet(f"{out}/ops/run_log").count() == 2 * len(verdicts)
+
+
+def test_history_and_skip_mode_dumps(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    out = os.path.join(scratch_dir, "lake2")
+    cond = F.col("skip_malformed_flg") | (F.col("load_type_cd") == "HST")
+    load_feeds(spark, root, out, condition=cond, proc_ts=_dt.datetime(2026, 5, 1, 6, 0))
+    dump = spark.read.parquet(f"{out}/curated/crd_txndtl_dump")
+    quarantined = framing.quarantine_malformed_lines(spark, root).count()
+    assert dump.count() == quarantined and "dump_record" in dump.columns
+    # History files failing their threshold publish nothing; their runs are logged as failed.
+    runs = spark.read.parquet(f"{out}/ops/run_log").where(F.col("proc_id") == "LD_TRD_BONDPOS_D01")
+    assert runs.count() == 2 and runs.where(F.col("proc_status_cd") == "F").count() == 2
+    assert not os.path.exists(f"{out}/curated/trd_bondpos")
