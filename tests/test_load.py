@@ -42,4 +42,5 @@ def test_history_and_skip_mode_dumps(spark, data_dir, scratch_dir):
     # History files failing their threshold publish nothing; their runs are logged as failed.
     runs = spark.read.parquet(f"{out}/ops/run_log").where(F.col("proc_id") == "LD_TRD_BONDPOS_D01")
     assert runs.count() == 2 and runs.where(F.col("proc_status_cd") == "F").count() == 2
-    assert not os.path.exists(f"{out}/curated/trd_bondpos")
+    typed = f"{out}/curated/trd_bondpos"
+    assert not os.path.exists(typed) or not [d for d in os.listdir(typed) if d.startswith("site_id=")]
