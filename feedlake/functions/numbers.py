@@ -28,29 +28,6 @@ def is_number_ok(value: Column) -> Column:
     return F.coalesce(v.isNull() | (v == "") | (v == "0") | v.rlike(NUMBER_PATTERN), F.lit(True))
 
 
-def is_implied_ok(value: Column) -> Column:
-    """An implied-decimal value is blank or an optional minus and digits (no point)."""
-    v = F.trim(value)
-    return F.coalesce(v.isNull() | (v == "") | v.rlike(IMPLIED_PATTERN), F.lit(True))
-
-
-def shift_decimal(digits: Column, scale, precision: int = 38, target_scale=None) -> Column:
-    """The integer text ``digits`` divided by 10**scale, exactly, as a decimal.
-
-    The point is moved by exponent text instead of by division, which would lose
-    places; values that overflow the type become null.
-    """
-    target_scale = scale if target_scale is None else target_scale
-    scale_col = scale if isinstance(scale, Column) else F.lit(scale)
-    text = F.concat(digits, F.lit("E-"), scale_col.cast("string"))
-    return text.try_cast(f"decimal({precision},{target_scale})")
-
-
-def to_decimal(value: Column, precision: int, scale: int) -> Column:
-    """Written decimal text to a decimal type; unparseable or overflowing gives null."""
-    return value.try_cast(f"decimal({precision},{scale})")
-
-
 def implied_amount(value: Column, scale: int, precision: int = 18) -> Column:
     """Implied-decimal text to decimal(precision, scale); blank gives null; invalid gives null."""
     v = F.trim(value)

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlake import spec as S
-from feedlake.functions.paths import is_control_file
 from feedlake.functions.text import DEFAULT_CONTROL_REPLACEMENTS, scrub
 from feedlake.operators.ordering import BLOCK_LINES, running_sum_before
 from feedlake.sources.lines import data_lines, latest_lines, with_roles
@@ -125,10 +124,6 @@ def quarantine_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
     return quarantine(data)
 
 
-def without_control_files(df: DataFrame) -> DataFrame:
-    return df.where(~is_control_file(F.col("file_path")))
-
-
 class PreprocessorError(RuntimeError):
     """A feed's preprocessor hook failed; the load of that feed fails with it."""
 

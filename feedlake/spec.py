@@ -36,14 +36,6 @@ NUMERIC_TYPES = ("N", "S", "P")
 DATE_TYPES = ("D", "T")
 
 
-def separator_of(layout: Column) -> Column:
-    """The literal separator text of a layout code column (null for other layouts)."""
-    expr = None
-    for code, sep in SEPARATORS.items():
-        expr = F.when(layout == code, F.lit(sep)) if expr is None else expr.when(layout == code, F.lit(sep))
-    return expr
-
-
 def split_by_layout(line: Column, layout: Column, layouts=DELIMITED_LAYOUTS) -> Column:
     """Split a line on its layout's separator, keeping trailing empty fields."""
     expr = None

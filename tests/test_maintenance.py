@@ -74,3 +74,27 @@ def test_load_bundles(spark, data_dir, scratch_dir):
     loaded = {r.zip_path: r.hit_rows for r in checks if r.loaded}
     assert {r.zip_path: r["count"] for r in hits.groupBy("zip_path").count().collect()} == loaded
     assert not os.path.exists(f"{scratch_dir}/_staging/20260501060000000.1")
+
+
+def test_export_extract_archives_previous(spark, data_dir, scratch_dir):
+    from feedlake.operators.history import export_filtered_extract
+    from feedlake.plans.publish import export_extract
+    root = os.path.join(data_dir, "sf0.01")
+    rows = export_filtered_extract(spark, root, site="SG")
+    out, archive = os.path.join(scratch_dir, "export"), os.path.join(scratch_dir, "archive")
+    export_extract(spark, rows, out, archive)
+    export_extract(spark, rows, out, archive)
+    written = spark.read.option("header", "true").csv(out)
+    assert written.count() == rows.count()
+    assert len(os.listdir(archive)) == 1
+    assert {d for d in os.listdir(out) if not d.startswith(("_", "."))} == {"site_id=SG"}
+
+
+def test_attachment_contents(spark, data_dir):
+    from feedlake.operators.attachments import _resolved, attachment_contents
+    from feedlake.tables import Lake
+    lake = Lake(spark, os.path.join(data_dir, "sf0.01"))
+    resolved = _resolved(lake, "DOC_LOANIMG_D01")
+    stored = attachment_contents(resolved, lake.landed_files)
+    found = resolved.where("_found").select("ref").distinct().count()
+    assert stored.count() == found and stored.where(F.col("content").isNull()).count() == 0
