@@ -195,3 +195,15 @@ def test_stream_hourly_logs(spark, case, scratch_dir):
         exp.append((d, int(h), c, g.file_path.nunique(), len(g), int((g.client_ip != "").sum())))
     check(landed.stream_hourly_logs(spark, root, state=os.path.join(scratch_dir, "hourly")), exp,
           "stream_hourly_logs")
+
+
+def test_ingest_workbook_feed(spark, case):
+    root, _ = case
+    out = {r["file_path"]: r for r in deliveries.ingest_workbook_feed(spark, root).collect()}
+    counts: dict[str, int] = {}
+    for df in (deliveries.clean_sheet_cells(spark, root), deliveries.unpivot_year_columns(spark, root)):
+        for r in df.groupBy("file_path").count().collect():
+            counts[r["file_path"]] = r["count"]
+    for fp, r in out.items():
+        assert r["loaded_rows"] + r["rejected_rows"] == counts.get(fp, 0), fp
+        assert (r["status"] == "OK") == (fp in counts) or r["status"] == "OK"
