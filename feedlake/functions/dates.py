@@ -154,3 +154,8 @@ def parse(value: str, fmt: str) -> Column:
 def is_valid(value: str, fmt: str) -> Column:
     """Validity of a named column in one declared format."""
     return F.expr(valid_sql(value, fmt))
+
+
+def wall_clock(moment) -> Column:
+    """A zone-less timestamp literal of a Python datetime, independent of any time zone."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

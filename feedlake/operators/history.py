@@ -7,6 +7,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from feedlake.functions.dates import wall_clock
 from feedlake.functions.text import replace_unsupported
 from feedlake.operators.views import newest_instance
 from feedlake.tables import Lake
@@ -175,7 +176,7 @@ DEFAULT_CUTOFF = _dt.datetime(2000, 1, 1)
 
 def count_loads(df: DataFrame, keys, date_col: str, cutoff: _dt.datetime) -> DataFrame:
     """Rows per key group and rows whose ``date_col`` is set and before ``cutoff``."""
-    early = F.col(date_col).isNotNull() & (F.col(date_col) < F.lit(cutoff).cast("timestamp_ntz"))
+    early = F.col(date_col).isNotNull() & (F.col(date_col) < wall_clock(cutoff))
     return df.groupBy(*keys).agg(F.count("*").alias("rows"), F.count_if(early).alias("rows_before_cutoff"))
 
 
@@ -285,7 +286,7 @@ def warehouse_extract(hist: DataFrame, runs: DataFrame, proc_ts: _dt.datetime, s
     out = rows.select(*cols, F.col("req_dt").alias("biz_dt"), "source_biz_dt")
     out = replace_chars(out, ["cust_nm", "remarks"])
     return out.withColumns({"proc_instance_id_2": F.lit(instance_id(proc_ts, suffix)),
-                            "proc_ts_2": F.lit(proc_ts).cast("timestamp_ntz")})
+                            "proc_ts_2": wall_clock(proc_ts)})
 
 
 def publish_warehouse_extract(spark: SparkSession, root: str, proc_ts: _dt.datetime = DEFAULT_PUBLISH_CLOCK,

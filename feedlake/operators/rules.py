@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from feedlake import spec as S
 from feedlake.functions import dates as D
+from feedlake.functions.dates import wall_clock
 from feedlake.functions.numbers import implied_ok_sql, is_number_ok, number_ok_sql
 from feedlake.functions.paths import country_folder, is_control_file, name_date
 from feedlake.functions.text import conform_name, remove_junk
@@ -271,7 +272,7 @@ def lineage(df: DataFrame, proc_ts: _dt.datetime, suffix: str, path_col: str = "
         "site_id": country_folder(path),
         "biz_dt": name_date(path),
         "proc_instance_id": F.lit(instance_id(proc_ts, suffix)),
-        "proc_ts": F.lit(proc_ts).cast("timestamp_ntz"),
+        "proc_ts": wall_clock(proc_ts),
     })
 
 

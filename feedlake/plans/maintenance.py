@@ -12,6 +12,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from feedlake.functions.dates import wall_clock
+
 FORMATS = {"parquet": ("snappy", "gzip", "lz4", "zstd", "none"), "orc": ("snappy", "zlib", "lz4", "zstd", "none"),
            "text": ("gzip", "bzip2", "lz4", "none")}
 
@@ -45,7 +47,7 @@ def compact_instances(df: DataFrame, plan: DataFrame, new_instance: str, proc_ts
     cond = [df[k].eqNullSafe(plan[k]) for k in keys]
     rows = df.join(plan.select(*keys), cond, "left_semi")
     return rows.withColumns({"proc_instance_id": F.lit(new_instance),
-                             "proc_ts": F.lit(proc_ts).cast("timestamp_ntz")})
+                             "proc_ts": wall_clock(proc_ts)})
 
 
 def compact_table(spark: SparkSession, source: DataFrame, plan: DataFrame, target: str, new_instance: str,
