@@ -10,7 +10,7 @@ from feedlake.functions.paths import base_name, country_folder, is_control_file,
 from feedlake.operators.ordering import running_sum_before
 from feedlake.operators.parsing import slice_fields
 from feedlake.operators.reports import waive
-from feedlake.sources.lines import latest_lines, with_roles
+from feedlake.sources.lines import envelope_texts, latest_lines, with_roles
 from feedlake.tables import Lake, feed_codes, lines_of
 
 
@@ -54,24 +54,29 @@ def declared_amount(value: Column, implied: Column, scale: int = 2) -> Column:
 
 
 def envelope_lines(lake: Lake, condition) -> DataFrame:
-    """Latest lines with roles of the feeds meeting ``condition``, with envelope metadata."""
+    """Header and trailer texts of each file of the feeds meeting ``condition``, with envelope
+    metadata (one aggregate over the latest lines, no per-line tagging)."""
     specs = envelope_meta(lake.feed_specs, lake.feed_fields)
     feeds = feed_codes(lake.feed_specs, condition)
-    lines = with_roles(latest_lines(lines_of(lake, feeds), deliveries=lake.feed_lines))
-    return lines.join(F.broadcast(specs.where(F.col("feed_cd").isin(feeds))), "feed_cd")
+    texts = envelope_texts(latest_lines(lines_of(lake, feeds), deliveries=lake.feed_lines))
+    return texts.join(F.broadcast(specs.where(F.col("feed_cd").isin(feeds))), "feed_cd")
 
 
 def control_records(lines: DataFrame) -> DataFrame:
     """One row per file with its header and trailer values, parsed.
 
-    ``lines`` carry roles and envelope metadata. Files without a trailer have
-    null count and total and ``trl_ok`` false.
+    ``lines`` are either per-file envelope texts (``hdr_line``, ``trl_line``)
+    or lines tagged with roles, in both cases with envelope metadata. Files
+    without a trailer have null count and total and ``trl_ok`` false.
     """
-    per_file = (lines.where(F.col("role").isin("H", "T")).groupBy("file_path")
-                .agg(F.max(F.when(F.col("role") == "H", F.col("line"))).alias("hdr_line"),
-                     F.max(F.when(F.col("role") == "T", F.col("line"))).alias("trl_line"),
-                     *[F.first(c).alias(c) for c in ("feed_cd", "layout_cd", "hdr_ind", "trl_ind", "implied_dec_flg",
-                                                     "hr_decls", "fr_decls")]))
+    if "hdr_line" in lines.columns:
+        per_file = lines
+    else:
+        per_file = (lines.where(F.col("role").isin("H", "T")).groupBy("file_path")
+                    .agg(F.max(F.when(F.col("role") == "H", F.col("line"))).alias("hdr_line"),
+                         F.max(F.when(F.col("role") == "T", F.col("line"))).alias("trl_line"),
+                         *[F.first(c).alias(c) for c in ("feed_cd", "layout_cd", "hdr_ind", "trl_ind",
+                                                         "implied_dec_flg", "hr_decls", "fr_decls")]))
     hdr = envelope_fields(F.col("hdr_line"), F.col("layout_cd"), F.col("hr_decls"))
     trl = envelope_fields(F.col("trl_line"), F.col("layout_cd"), F.col("fr_decls"))
     has_trl = F.col("trl_line").isNotNull()

@@ -51,15 +51,33 @@ def envelope_bounds(lines: DataFrame, drop_all_eof_marks: bool = False) -> DataF
     file holds one mark, and the line before the mark when its numbers are
     contiguous.
     """
+    return _bounds(lines, drop_all_eof_marks).drop("hdr_line", "trl_line", "feed_cd")
+
+
+def envelope_texts(lines: DataFrame, drop_all_eof_marks: bool = False) -> DataFrame:
+    """Per file: its feed, header and trailer line numbers and texts, from one aggregate.
+
+    Control values need only these two lines per file, so they are read here
+    without tagging every line.
+    """
+    return _bounds(lines, drop_all_eof_marks).drop("z_no")
+
+
+def _bounds(lines: DataFrame, drop_all_eof_marks: bool) -> DataFrame:
     mark = F.col("line") == EOF_MARK
     no = F.col("line_no")
+    plain_no = F.when(~mark, no)
     agg = (lines.groupBy("file_path")
            .agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last"),
-                F.max_by("line", "line_no").alias("_last_line"), F.count("*").alias("_n"),
-                F.count_if(mark).alias("_marks"), F.min(F.when(~mark, no)).alias("_first_plain"),
-                F.max(F.when(~mark, no)).alias("_last_plain")))
+                F.max_by("line", "line_no").alias("_last_line"), F.min_by("line", "line_no").alias("_first_line"),
+                F.count("*").alias("_n"), F.count_if(mark).alias("_marks"),
+                F.min(plain_no).alias("_first_plain"), F.max(plain_no).alias("_last_plain"),
+                F.min_by("line", plain_no).alias("_first_plain_line"),
+                F.max_by("line", plain_no).alias("_last_plain_line"),
+                (F.first("feed_cd") if "feed_cd" in lines.columns else F.lit(None).cast("string")).alias("feed_cd")))
     if drop_all_eof_marks:
         hdr, trl, z = F.col("_first_plain"), F.col("_last_plain"), F.lit(None).cast("bigint")
+        hdr_line, trl_line = F.col("_first_plain_line"), F.col("_last_plain_line")
     else:
         ends_marked = F.col("_last_line") == EOF_MARK
         contiguous = F.col("_n") == F.col("_last") - F.col("_first") + 1
@@ -69,9 +87,16 @@ def envelope_bounds(lines: DataFrame, drop_all_eof_marks: bool = False) -> DataF
                .when(F.col("_marks") == 1, F.col("_last_plain"))
                .when(contiguous, F.col("_last") - 1)
                .otherwise(F.col("_last_plain")))
-    bounds = agg.select("file_path", hdr.cast("bigint").alias("hdr_no"), trl.cast("bigint").alias("trl_no"),
-                        z.alias("z_no"))
-    return bounds.withColumn("trl_no", F.when(F.col("trl_no") != F.col("hdr_no"), F.col("trl_no")))
+        hdr_line = F.when(hdr.isNotNull(), F.col("_first_line"))
+        # A trailer that is not the last plain line is itself a mark line.
+        trl_line = (F.when(~ends_marked, F.col("_last_line"))
+                    .when(trl == F.col("_last_plain"), F.col("_last_plain_line"))
+                    .when(trl.isNotNull(), F.lit(EOF_MARK)))
+    bounds = agg.select("file_path", "feed_cd", hdr.cast("bigint").alias("hdr_no"), trl.cast("bigint").alias("trl_no"),
+                        z.alias("z_no"), hdr_line.alias("hdr_line"), trl_line.alias("trl_line"))
+    one_line = F.col("trl_no") == F.col("hdr_no")
+    return bounds.withColumns({"trl_no": F.when(~one_line, F.col("trl_no")),
+                               "trl_line": F.when(~one_line, F.col("trl_line"))})
 
 
 def with_roles(lines: DataFrame, drop_all_eof_marks: bool = False, persist: bool = False) -> DataFrame:
