@@ -151,7 +151,6 @@ def refresh_views(spark: SparkSession, hist: DataFrame, policy: DataFrame, src_s
     views[f"{table}_h"] = (hist.select(*VERSION_VIEW_COLUMNS), 0)
     rows = []
     for name, (view, nulled) in views.items():
-    """The masked view of a frame under a table policy."""
         view.createOrReplaceTempView(name)
         rows.append((table, name, len([c for c in view.columns if c not in LINEAGE]), nulled))
     schema = "tbl_nm string, view_nm string, visible_columns int, masked_columns int"
