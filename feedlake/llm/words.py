@@ -17,8 +17,8 @@ SEPARATORS = b" \t\n\x0b\x0c\r"
 # Bytes of text handled at once; keeps a task's working memory near 40 times this size.
 SLICE_BYTES = 4_000_000
 
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[list(SEPARATORS)] = True
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[list(SEPARATORS)] = True
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _powers: dict[int, np.ndarray] = {}
@@ -63,7 +63,7 @@ class Words:
         self.bytes = np.frombuffer(data, np.uint8)[offsets[0]: offsets[-1]] if data else np.zeros(0, np.uint8)
         self.offsets = offsets - offsets[0]
         inside = np.zeros(len(self.bytes) + 1, bool)
-        inside[:-1] = ~_IS_SPACE[self.bytes]
+        inside[:-1] = ~IS_SPACE[self.bytes]
         opens = inside.copy()
         opens[1:] &= ~inside[:-1]
         closes = ~inside
