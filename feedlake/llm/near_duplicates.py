@@ -207,6 +207,16 @@ def find_near_duplicates(documents: DataFrame, threshold: float = 0.8, id_col: s
                     F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
 
 
+def keep_one_of_each_group(documents: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
+                           text_col: str = "text") -> DataFrame:
+    """Drop every document but the one with the least id of each class; repeated rows are dropped as well.
+
+    A row without an id can't be compared and stays.
+    """
+    surplus = find_near_duplicates(documents, threshold, id_col, text_col).where(F.col("class_id") < F.col(id_col))
+    return documents.join(surplus.select(id_col), id_col, "left_anti").select(*documents.columns).distinct()
+
+
 def group_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate class of every document and its number of links."""
     return find_near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))

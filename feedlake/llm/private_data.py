@@ -16,6 +16,7 @@ from collections.abc import Callable
 from hashlib import blake2b
 from ipaddress import IPv4Address
 from math import isqrt
+from secrets import token_hex
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -194,6 +195,11 @@ def replace_private_data(documents: DataFrame, key: str, text_col: str = "text")
     return made.select(*columns, "n_replaced")
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The key in the setting ``spark.feedlake.surrogateKey``, or a new one that nobody knows afterwards."""
+    return spark.conf.get("spark.feedlake.surrogateKey", None) or token_hex(32)
+
+
 def replace_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with surrogates for its private data."""
-    return replace_private_data(spark.read.parquet(f"{sf_dir}/documents.parquet"), "documents")
+    return replace_private_data(spark.read.parquet(f"{sf_dir}/documents.parquet"), surrogate_key(spark))
