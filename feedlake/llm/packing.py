@@ -14,7 +14,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.steps import saved
-from feedlake.llm.words import slices
+from feedlake.llm.words import Words, slices
 
 # Pieces up to this share of a sequence are short.
 SHORT = 1 / 8
@@ -31,15 +31,29 @@ SHORT = 1 / 8
 GROUPS = 400
 # Parts in which the pieces of one length are numbered.
 NUMBERING_PARTS = 256
-# Distinct words whose tokens a task remembers.
-REMEMBERED_WORDS = 400_000
+# Distinct words whose tokens a worker process remembers.
+REMEMBERED_WORDS = 1_500_000
+
+
+def _lower(data: np.ndarray) -> np.ndarray:
+    """A-Z in lower case, as the tokenizer does; texts that may name a special token stay as they are."""
+    if ((data[:-1] == ord("<")) & (data[1:] == ord("|"))).any():
+        return data
+    return np.where((data >= ord("A")) & (data <= ord("Z")), data | 32, data)
+
+
+def _stops(data: np.ndarray) -> np.ndarray:
+    """Places of full stops and commas behind a letter, which always begin a new token."""
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    before = data[stops - 1] | 32
+    return stops[(stops > 0) & (before >= ord("a")) & (before <= ord("z"))]
 
 
 class WordTokens:
     """Token ids of texts, encoding each distinct word once.
 
-    White space always ends a token of a tokenizer that drops it, so the ids of a text are
-    those of its words in order.
+    For tokenizers that ignore the case of letters and drop white space: a token never
+    reaches over a space, so the ids of a text are those of its words in order.
     """
 
     def __init__(self, definition: str):
@@ -49,45 +63,56 @@ class WordTokens:
         self.forget()
 
     def forget(self) -> None:
-        self.codes: dict[bytes, int] = {}
+        self.codes: dict[int, int] = {}
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def learn(self, words: set[bytes]) -> None:
-        new = [word for word in words if word not in self.codes]
-        made = [row.ids for row in self.tokenizer.encode_batch([word.decode() for word in new],
-                                                               add_special_tokens=False)]
-        self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
+    def learn(self, hashes: list[int], words: list[str]) -> None:
+        made = [row.ids for row in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.codes.update(zip(hashes, range(len(self.codes), len(self.codes) + len(words))))
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(made), np.uint32))
         self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in made], dtype=np.int64))
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Ids of each text; a null has none."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and the bounds of each text's part; a null has none."""
         if len(self.codes) > REMEMBERED_WORDS:
             self.forget()
-        split = [(text.as_py() or "").encode().split() for text in texts]
-        self.learn(set(chain.from_iterable(split)))
-        for words in split:
-            codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
-            counts = self.starts[codes + 1] - self.starts[codes]
-            before = np.cumsum(counts) - counts
-            yield self.ids[np.repeat(self.starts[codes] - before, counts) + np.arange(counts.sum())]
+        words = Words(texts, _lower, _stops)
+        hashes, place, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        keys = hashes.tolist()
+        new = [at for at, key in enumerate(keys) if key not in self.codes]
+        if new:
+            data = words.bytes.tobytes()
+            spans = zip(words.starts[place[new]].tolist(), words.ends[place[new]].tolist())
+            self.learn([keys[at] for at in new], [data[start:end].decode() for start, end in spans])
+        codes = np.fromiter(map(self.codes.__getitem__, keys), np.int64, len(keys))[which]
+        counts = self.starts[codes + 1] - self.starts[codes]
+        bounds = np.append(0, np.cumsum(counts))
+        ids = self.ids[np.repeat(self.starts[codes] - bounds[:-1], counts) + np.arange(bounds[-1])]
+        return ids, bounds[words.first]
+
+
+@lru_cache(maxsize=1)
+def _word_tokens(definition: str) -> WordTokens:
+    """Kept while the worker process lives, so that its next tasks know the words already."""
+    return WordTokens(definition)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], definition, capacity: int) -> Iterator[pa.RecordBatch]:
     """Tokenize documents, end each with id 0 and cut it into pieces of ``capacity`` tokens."""
-    tokens = WordTokens(definition.value)
+    tokens = _word_tokens(definition.value)
     for batch in batches:
         for part in slices(batch):
             rows, columns = [], defaultdict(list)
-            for row, ids in enumerate(tokens.encode(part.column("text"))):
-                ids = np.append(ids, 0).astype("<u4")
-                for piece, start in enumerate(range(0, len(ids), capacity)):
-                    own = ids[start: start + capacity]
+            ids, bounds = tokens.encode(part.column("text"))
+            for row, (low, high) in enumerate(zip(bounds, bounds[1:])):
+                own = np.append(ids[low:high], 0).astype("<u4")
+                for piece, start in enumerate(range(0, len(own), capacity)):
+                    cut = own[start: start + capacity]
                     rows.append(row)
                     columns["piece"].append(piece)
                     columns["start"].append(start)
-                    columns["length"].append(len(own))
-                    columns["ids_crc32"].append(zlib.crc32(own.tobytes()))
+                    columns["length"].append(len(cut))
+                    columns["ids_crc32"].append(zlib.crc32(cut.tobytes()))
             yield pa.record_batch({
                 "id": part.column("id").take(pa.array(rows, pa.int64())),
                 "piece": pa.array(columns["piece"], pa.int32()),
@@ -214,8 +239,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 20
     before it), ``length``, ``ids_crc32``, ``sequence_id`` and ``offset`` (its place there).
     Each document ends with token 0, so a null or empty text is one piece of one token. Only
     documents longer than a sequence are cut. Rows with null or repeated ids are packed like
-    others. ``tokenizer_path`` is a tokenizer file, read on the driver, whose tokens never
-    span white space. Other columns are ignored.
+    others. ``tokenizer_path`` is a tokenizer file, read on the driver; the tokenizer must
+    ignore the case of letters and white space. Other columns are ignored.
     """
     spark = documents.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:

@@ -7,7 +7,7 @@ words hash alike in every task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -53,15 +53,20 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 class Words:
     """Words of a few texts: byte ranges, hashes and the row each word belongs to.
 
-    ``first[i] : first[i + 1]`` are the words of row ``i``; a null text has none.
+    ``first[i] : first[i + 1]`` are the words of row ``i``; a null text has none. ``fold``
+    may replace the bytes by equally many others, and ``cut`` returns places where a word
+    ends although no space follows.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, fold: Callable[[np.ndarray], np.ndarray] | None = None,
+                 cut: Callable[[np.ndarray], np.ndarray] | None = None):
         texts = texts.cast(pa.large_string()).fill_null("")
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
         data = texts.buffers()[2]
         self.bytes = np.frombuffer(data, np.uint8)[offsets[0]: offsets[-1]] if data else np.zeros(0, np.uint8)
         self.offsets = offsets - offsets[0]
+        if fold:
+            self.bytes = fold(self.bytes)
         inside = np.zeros(len(self.bytes) + 1, bool)
         inside[:-1] = ~IS_SPACE[self.bytes]
         opens = inside.copy()
@@ -69,7 +74,7 @@ class Words:
         closes = ~inside
         closes[1:] &= inside[:-1]
         closes[0] = False
-        edges = self.offsets[1:-1]
+        edges = self.offsets[1:-1] if cut is None else np.append(self.offsets[1:-1], cut(self.bytes))
         edges = edges[(edges > 0) & (edges < len(self.bytes))]
         opens[edges] = inside[edges]
         closes[edges] = inside[edges - 1]
