@@ -1,4 +1,4 @@
-"""Adding columns to a table from Python functions over Arrow batches, one row out for each row in."""
+"""Helpers for tables: new columns from Arrow functions, and joins with aggregates on frequent keys."""
 
 from __future__ import annotations
 
@@ -33,3 +33,12 @@ def with_columns(table: DataFrame, added: str, function: Callable[[pa.Array], di
 
     made = source.mapInArrow(apply, output)
     return made.select(*[F.col("row")[name].alias(name) for name in kept if name not in new.names], *new.names)
+
+
+def apart(totals: DataFrame, key: str) -> DataFrame:
+    """Have an aggregate by ``key`` (a whole number) shuffled once more before it is joined on that key.
+
+    Joined where it was computed, it would tie all rows of a frequent key to one task. After
+    a shuffle of its own, adaptive execution can split the other side and repeat this one.
+    """
+    return totals.withColumn(key, F.coalesce(key, F.lit(0)))

@@ -23,16 +23,37 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.llm.rows import apart
 from feedlake.llm.words import Words, covered, mix, range_hashes, slices
 
 # Words of an anchor: short enough for few anchors per text, long enough to be rare.
 ANCHOR_WORDS = 5
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text: the shuffle moves all of them, and Spark's own codec leaves more."""
+    packer = zstandard.ZstdCompressor(level=3)
+    for batch in batches:
+        texts = [packer.compress((text.as_py() or "").encode()) for text in batch.column("text")]
+        yield pa.record_batch({"id": batch.column("id"), "text": pa.array(texts, pa.binary())})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with plain texts."""
+    unpacker = zstandard.ZstdDecompressor()
+    for batch in batches:
+        at = batch.schema.get_field_index("text")
+        for part in slices(batch):
+            texts = pa.array([unpacker.decompress(text.as_py()) for text in part.column("text")], pa.binary())
+            yield from slices(part.set_column(at, "text", texts.cast(pa.string())))
+
+
 def _anchored_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word of every window, the place of its anchor and the anchor's hash."""
     length = min(ANCHOR_WORDS, size)
@@ -71,48 +92,47 @@ def _listed(hashes: np.ndarray, rows: np.ndarray, lists: pa.Array) -> np.ndarray
 
 def _open_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The windows whose anchor has several contexts, one row each."""
-    for batch in batches:
-        for part in slices(batch.filter(batch.column("open").is_valid())):
-            words = Words(part.column("text"))
-            windows, _, hashes = _anchored_windows(words, size)
-            windows = windows[_listed(hashes, words.row[windows], part.column("open"))]
-            yield pa.record_batch({
-                "id": part.column("id").take(pa.array(words.row[windows])),
-                "window": pa.array(range_hashes(words.hashes, windows, windows + size).view(np.int64)),
-            })
+    for part in _unpacked(batch.filter(pc.greater(pc.list_value_length(batch.column("open")).fill_null(0), 0))
+                          for batch in batches):
+        words = Words(part.column("text"))
+        windows, _, hashes = _anchored_windows(words, size)
+        windows = windows[_listed(hashes, words.row[windows], part.column("open"))]
+        yield pa.record_batch({
+            "id": part.column("id").take(pa.array(words.row[windows])),
+            "window": pa.array(range_hashes(words.hashes, windows, windows + size).view(np.int64)),
+        })
 
 
 def _factor(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Join copied blocks and windows into factors, and cut these from the text."""
-    for batch in batches:
-        for part in slices(batch):
-            words = Words(part.column("text"))
-            windows, _, hashes = _anchored_windows(words, size)
-            rows = words.row[windows]
-            copied = _listed(hashes, rows, part.column("copied"))
-            single = range_hashes(words.hashes, windows, windows + size)
-            copied |= _listed(single, rows, part.column("windows"))
-            gone = covered(len(words), windows[copied], size)
-            texts, spans = [], []
-            for row, text in enumerate(part.column("text")):
-                low, high = words.first[row], words.first[row + 1]
-                own = (text.as_py() or "").encode().split()
-                drop = gone[low:high]
-                if drop.any():
-                    own = compress(own, ~drop)
-                    edges = np.flatnonzero(np.diff(drop, prepend=False, append=False)).reshape(-1, 2)
-                    spans.append([{"start": int(a), "end": int(b)} for a, b in edges])
-                else:
-                    spans.append([])
-                texts.append(b" ".join(own))
-            removed = np.append(0, np.cumsum(gone))
-            yield pa.record_batch({
-                "id": part.column("id"),
-                "n_words": pa.array(np.diff(words.first)),
-                "n_removed": pa.array(np.diff(removed[words.first])),
-                "kept_text": pa.array(texts, pa.binary()).cast(pa.string()),
-                "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-            })
+    for part in _unpacked(batches):
+        words = Words(part.column("text"))
+        windows, _, hashes = _anchored_windows(words, size)
+        rows = words.row[windows]
+        copied = _listed(hashes, rows, part.column("copied"))
+        single = range_hashes(words.hashes, windows, windows + size)
+        copied |= _listed(single, rows, part.column("windows"))
+        gone = covered(len(words), windows[copied], size)
+        texts, spans = [], []
+        for row, text in enumerate(part.column("text")):
+            low, high = words.first[row], words.first[row + 1]
+            own = (text.as_py() or "").encode().split()
+            drop = gone[low:high]
+            if drop.any():
+                own = compress(own, ~drop)
+                edges = np.flatnonzero(np.diff(drop, prepend=False, append=False)).reshape(-1, 2)
+                spans.append([{"start": int(a), "end": int(b)} for a, b in edges])
+            else:
+                spans.append([])
+            texts.append(b" ".join(own))
+        removed = np.append(0, np.cumsum(gone))
+        yield pa.record_batch({
+            "id": part.column("id"),
+            "n_words": pa.array(np.diff(words.first)),
+            "n_removed": pa.array(np.diff(removed[words.first])),
+            "kept_text": pa.array(texts, pa.binary()).cast(pa.string()),
+            "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+        })
 
 
 def remove_repeated_passages(documents: DataFrame, size: int = 13, id_col: str = "doc_id",
@@ -131,15 +151,16 @@ def remove_repeated_passages(documents: DataFrame, size: int = 13, id_col: str =
                  .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"),
                       (F.min("context") < F.max("context")).alias("several"))
                  .where("first_id < last_id").drop("last_id"))
-    marks = (blocks.select("id", "anchor").join(reference, "anchor")
+    marks = (blocks.select("id", "anchor").join(apart(reference, "anchor"), "anchor")
              .where("several OR first_id < id")
              .groupBy("id").agg(F.collect_set(F.when(~F.col("several"), F.col("anchor"))).alias("copied"),
                                 F.collect_set(F.when(F.col("several"), F.col("anchor"))).alias("open")))
-    marked = docs.join(marks, "id", "left")
+    marked = docs.mapInArrow(_packed, "id long, text binary").join(marks, "id", "left")
     windows = marked.select("id", "text", "open").mapInArrow(partial(_open_windows, size=size),
                                                              "id long, window long")
-    earliest = windows.groupBy("window").agg(F.min("id").alias("first_id"))
-    repeats = (windows.join(earliest, "window").where("first_id < id")
+    earliest = (windows.groupBy("window").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+                .where("first_id < last_id").drop("last_id"))
+    repeats = (windows.join(apart(earliest, "window"), "window").where("first_id < id")
                .groupBy("id").agg(F.collect_set("window").alias("windows")))
     factors = (marked.join(repeats, "id", "left").select("id", "text", "copied", "windows")
                .mapInArrow(partial(_factor, size=size),
