@@ -8,14 +8,16 @@ threshold falls below a tolerance. The shingles of the remaining pairs are compa
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.llm.rows import apart
 from feedlake.llm.steps import saved
 from feedlake.llm.words import Words, mix, range_hashes, slices
 
@@ -23,9 +25,9 @@ SHINGLE_WORDS = 5
 # A pair with similarity 0.8 agrees in no band with a chance of 0.00007.
 BANDS, BAND_VALUES = 24, 5
 STEPS, STEP_BITS = 4, 32
-TOLERANCE = 0.001
-# Texts of one band that are compared by one task; larger groups are split.
-CELL_TEXTS = 64
+TOLERANCE = 0.0001
+# Texts of one band are compared in cells of two parts, each of about this many texts.
+PART_TEXTS = 256
 
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, STEPS * STEP_BITS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -87,29 +89,54 @@ def most_differences(threshold: float, tolerance: float = TOLERANCE) -> list[int
     return limits
 
 
-def _may_be_similar(threshold: float) -> Column:
-    """Compare the bits of ``a`` and ``b`` step by step; a failed step ends the comparison."""
-    passed, different = F.lit(True), F.lit(0)
-    for step, most in enumerate(most_differences(threshold)):
-        different = different + F.bit_count(F.get("a.bits", F.lit(step)).bitwiseXOR(F.get("b.bits", F.lit(step))))
-        passed = passed & (different <= most)
-    return passed
+def _prune(batches: Iterator[pa.RecordBatch], limits: list[int]) -> Iterator[pa.RecordBatch]:
+    """Pairs of each cell that may be similar, as two lists of classes."""
+    for batch in batches:
+        found = []
+        for row in range(len(batch)):
+            members = batch.column("members")[row].values
+            part = np.asarray(members.field("part"))
+            bits = np.asarray(members.field("bits").flatten()).view(np.uint32).reshape(-1, STEPS)
+            keys = np.asarray(members.field("keys").flatten()).reshape(-1, BANDS)
+            left, right = batch.column("left")[row].as_py(), batch.column("right")[row].as_py()
+            one, two = np.flatnonzero(part == left), np.flatnonzero(part == right)
+            one, two = np.repeat(one, len(two)), np.tile(two, len(one))
+            if left == right:
+                one, two = one[one < two], two[one < two]
+            different = np.zeros(len(one), np.int64)
+            for step, most in enumerate(limits):
+                different = different + np.bitwise_count(bits[one, step] ^ bits[two, step])
+                likely = different <= most
+                one, two, different = one[likely], two[likely], different[likely]
+            # Pairs that agree in several bands are taken in the first of them.
+            band = batch.column("band")[row].as_py()
+            fresh = ~(keys[one, :band] == keys[two, :band]).any(axis=1)
+            classes = np.asarray(members.field("class"))
+            found.append((classes[one[fresh]], classes[two[fresh]]))
+        keep = np.array([len(one) > 0 for one, _ in found], bool)
+        cells = batch.select(["key", "left", "right"]).filter(pa.array(keep))
+        pairs = [pa.array([pair[side] for pair, kept in zip(found, keep) if kept], pa.list_(pa.int64()))
+                 for side in (0, 1)]
+        yield pa.RecordBatch.from_arrays([*cells.columns, *pairs], ["key", "left", "right", "one", "two"])
 
 
 def _candidates(classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``(a, b)`` of classes that may be similar, each once, with the cell that compares them."""
+    """Cells ``(key, left, right)`` with the pairs ``one``, ``two`` of classes that may be similar.
+
+    The classes of a frequent band are dealt to parts, and each two parts form a cell.
+    """
     bands = classes.select("class", F.posexplode("keys").alias("band", "key"))
-    shared = bands.groupBy("key").count().where("count > 1")
-    split = F.pmod(F.xxhash64("class"), F.ceil(F.col("count") / CELL_TEXTS)).alias("cell")
-    members = (bands.join(shared, "key").select("class", "key", "band", split)
+    shared = (bands.groupBy("key").count().where("count > 1")
+              .select("key", F.ceil(F.col("count") / PART_TEXTS).alias("parts")))
+    members = (bands.join(apart(shared, "key"), "key")
+               .withColumn("part", F.pmod(F.xxhash64("class"), F.col("parts")))
+               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
                .join(classes.select("class", "keys", "bits"), "class"))
-    # Pairs that agree in several bands are taken in the first of them.
-    earlier = F.arrays_overlap(F.slice("a.keys", F.lit(1), F.col("a.band")),
-                               F.slice("b.keys", F.lit(1), F.col("b.band")))
-    return (members.alias("a").join(members.alias("b"), (F.col("a.key") == F.col("b.key"))
-                                    & (F.col("a.class") < F.col("b.class")) & _may_be_similar(threshold) & ~earlier)
-            .select(F.struct("a.key", F.col("a.cell").alias("left"), F.col("b.cell").alias("right")).alias("cell"),
-                    F.col("a.class").alias("a"), F.col("b.class").alias("b")))
+    cells = (members.groupBy("key", "band", F.least("part", "other").alias("left"),
+                             F.greatest("part", "other").alias("right"))
+             .agg(F.collect_list(F.struct("class", "part", "keys", "bits")).alias("members")))
+    return cells.mapInArrow(partial(_prune, limits=most_differences(threshold)),
+                            "key long, left long, right long, one array<long>, two array<long>")
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,35 +152,48 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Exact similarity of the pairs of each cell; those below the threshold are dropped."""
+    """Compare the pairs of each cell exactly; give each linked class its links and the least class it leads to."""
     for batch in batches:
-        links = []
+        made: dict[str, list[int]] = {"class": [], "n_links": [], "root": []}
         for row in range(len(batch)):
             sets = {text["class"]: np.frombuffer(text["set"], np.uint32)
                     for text in batch.column("sets")[row].as_py()}
-            for pair in batch.column("pairs")[row].as_py():
-                one, two = sets[pair["a"]], sets[pair["b"]]
-                common = len(np.intersect1d(one, two, assume_unique=True))
-                similarity = common / (len(one) + len(two) - common)
-                if similarity >= threshold:
-                    links.append({"a": pair["a"], "b": pair["b"], "similarity": similarity})
-        yield pa.RecordBatch.from_pylist(links, pa.schema([("a", pa.int64()), ("b", pa.int64()),
-                                                           ("similarity", pa.float64())]))
+            counts: Counter[int] = Counter()
+            roots: dict[int, int] = {}
+            for a, b in zip(batch.column("one")[row].as_py(), batch.column("two")[row].as_py()):
+                common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                if common >= threshold * (len(sets[a]) + len(sets[b]) - common):
+                    counts.update((a, b))
+                    a, b = _root(roots, a), _root(roots, b)
+                    roots[max(a, b)] = min(a, b)
+            made["class"] += counts
+            made["n_links"] += counts.values()
+            made["root"] += [_root(roots, name) for name in counts]
+        yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in made.items()})
+
+
+def _root(roots: dict[int, int], name: int) -> int:
+    while (above := roots.setdefault(name, name)) != name:
+        roots[name] = name = roots[above]
+    return name
 
 
 def link_classes(texts: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of classes ``(a, b, similarity)`` at or above the threshold, with a < b."""
-    cells = saved(_candidates(classes, threshold)).groupBy("cell").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
-    ends = F.concat(F.transform("pairs", lambda pair: pair["a"]), F.transform("pairs", lambda pair: pair["b"]))
-    wanted = cells.select("cell", F.explode(F.array_distinct(ends)).alias("class"))
+    """Links at or above the threshold, summed up by cell: ``(class, n_links, root)``.
+
+    Each link is counted once at both ends. The roots connect the same classes as the links.
+    """
+    cells = saved(_candidates(classes, threshold))
+    wanted = cells.select("key", "left", "right", F.explode(F.array_union("one", "two")).alias("class"))
     sets = texts.mapInArrow(_sets, "class long, set binary")
-    filled = wanted.join(sets, "class").groupBy("cell").agg(F.collect_list(F.struct("class", "set")).alias("sets"))
-    return (cells.join(filled, "cell").select("pairs", "sets")
-            .mapInArrow(partial(_verify, threshold=threshold), "a long, b long, similarity double"))
+    filled = (wanted.join(sets, "class").groupBy("key", "left", "right")
+              .agg(F.collect_list(F.struct("class", "set")).alias("sets")))
+    return (cells.join(filled, ["key", "left", "right"]).select("one", "two", "sets")
+            .mapInArrow(partial(_verify, threshold=threshold), "class long, n_links long, root long"))
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """The smallest member of the connected group of every linked node: ``(node, root)``.
+    """The smallest member of the connected group of every node of the links ``(a, b)``: ``(node, root)``.
 
     Alternates between linking larger and smaller neighbours of each node to its smallest
     one, which halves long chains, until every node hangs on its root.
@@ -192,9 +232,9 @@ def find_near_duplicates(documents: DataFrame, threshold: float = 0.8, id_col: s
     classes = saved(sketches.groupBy("shingles").agg(F.min("id").alias("class"), F.first("keys").alias("keys"),
                                                      F.first("bits").alias("bits")))
     links = saved(link_classes(texts, classes, threshold))
-    ends = links.select(F.explode(F.array("a", "b")).alias("class"))
-    found = (ends.groupBy("class").agg(F.count("*").alias("n_links"))
-             .join(connected_groups(links).select(F.col("node").alias("class"), "root"), "class", "left"))
+    groups = connected_groups(links.where("class <> root").select(F.col("class").alias("a"), F.col("root").alias("b")))
+    found = (links.groupBy("class").agg(F.sum("n_links").alias("n_links"))
+             .join(groups.select(F.col("node").alias("class"), "root"), "class", "left"))
     members = (sketches.select("id", "shingles").join(classes.select("shingles", "class"), "shingles")
                .join(found, "class", "left")
                .select("id", F.col("class").alias("text_id"), F.coalesce("root", "class").alias("class_id"),
