@@ -16,12 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.llm.steps import saved
 from feedlake.llm.words import mix, slices
 
 GRAM_LENGTHS = (4, 6)
 FEATURE_BITS = 20
 # Labelled rows of each class that training may read.
 TRAINING_ROWS = 6000
+# Tasks that count the n-grams of the training texts.
+TRAINING_PARTS = 16
 # Least chi-squared statistic of a feature's split between the classes.
 CHI_SQUARED = 20
 
@@ -46,41 +49,41 @@ def gram_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         yield grams[seen[grams] == order]
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of each label that hold an n-gram, summed over a task's rows."""
+    totals = np.zeros((2, 1 << FEATURE_BITS), np.int64)
     for batch in batches:
         for part in slices(batch):
-            grams = [np.sort(row).tobytes() for row in gram_sets(part.column("text"))]
+            for label, grams in zip(part.column("label").to_pylist(), gram_sets(part.column("text"))):
+                totals[label][grams] += 1
+    held = np.flatnonzero(totals.sum(axis=0)).astype(np.int32)
+    yield pa.record_batch({"gram": pa.array(held), "toxic": pa.array(totals[1][held]),
+                           "other": pa.array(totals[0][held])})
+
+
+def _features(batches: Iterator[pa.RecordBatch], chosen: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The chosen n-grams of each text."""
+    for batch in batches:
+        for part in slices(batch):
+            grams = [row[np.isin(row, chosen)].tobytes() for row in gram_sets(part.column("text"))]
             yield pa.record_batch({"label": part.column("label"), "grams": pa.array(grams, pa.binary())})
 
 
-def _fit(rows: list[np.ndarray], labels: np.ndarray, rounds: int = 150) -> tuple[np.ndarray, float]:
-    """Weight of each feature, with its log-count ratio multiplied in, and the intercept."""
-    width = 1 << FEATURE_BITS
-    if len(set(labels.tolist())) < 2:
-        return np.zeros(width, np.float32), -1.0
+def _fit(rows: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray, rounds: int = 150) -> tuple[np.ndarray, float]:
+    """Logistic regression on features with the value ``ratio``: their weights, times that value, and the intercept."""
     owner, gram = np.repeat(np.arange(len(rows)), [len(row) for row in rows]), np.concatenate(rows)
-    toxic, total = np.bincount(gram[labels[owner] == 1], minlength=width), np.bincount(gram, minlength=width)
-    share = labels.mean()
-    # Counts are smoothed towards the share of the class, so a rare n-gram has a ratio near 0.
-    ratio = np.log((toxic + share) / share) - np.log((total - toxic + 1 - share) / (1 - share))
-    # N-grams whose split between the classes may be chance are left out (a chi-squared test):
-    # thousands of them would drown the telling ones in a long text.
-    expected = total * share
-    keep = (toxic - expected) ** 2 > CHI_SQUARED * expected * (1 - share)
-    ratio = np.where(keep, ratio, 0)
-    used = keep[gram]
-    owner, gram = owner[used], gram[used]
     value = ratio[gram]
     scale = np.sqrt(np.bincount(owner, value**2, len(rows)).mean()) + 1e-9
     value = value / scale
-    weights, bias = np.zeros(width), 0.0
     # Both classes weigh the same, so 0.5 parts them however few texts are toxic.
+    share = labels.mean()
     weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / len(rows)
-    squares, square = np.full(width, 1e-8), 1e-8
+    weights, bias = np.zeros(len(ratio)), 0.0
+    squares, square = np.full(len(ratio), 1e-8), 1e-8
     for _ in range(rounds):
         margin = np.bincount(owner, value * weights[gram], len(rows)) + bias
         error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) * weight
-        slope = np.bincount(gram, value * error[owner], width) + 1e-6 * weights
+        slope = np.bincount(gram, value * error[owner], len(ratio)) + 1e-6 * weights
         squares += slope**2
         square += error.sum() ** 2
         weights -= 0.1 * slope / np.sqrt(squares)
@@ -88,24 +91,43 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, rounds: int = 150) -> tuple
     return (weights * ratio / scale).astype(np.float32), float(bias)
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "label",
-          max_rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float]:
-    """Fit the classifier on about ``max_rows`` rows of each class, or all where there are fewer.
+def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "label", max_rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float]:
+    """Fit the classifier on about ``max_rows`` labelled rows of each class, or all where there are fewer.
 
-    The rows are picked by a hash of all their columns. ``label_col`` is 1 for toxic and 0
-    for other texts; rows with another value are ignored. Without rows of both classes
-    every text gets the same score.
+    ``labels`` has an id and a label, 1 for toxic and 0 for other texts; rows with another
+    label are ignored. The rows are picked by a hash of their columns before their texts are
+    fetched, so the texts stay where they are. Without rows of both classes every text gets
+    the same score.
     """
     label = F.col(label_col).cast("int")
-    counts = {row["label"]: row["count"] for row in labelled.groupBy(label.alias("label")).count().collect()}
+    known = labels.select(id_col, label.alias("label"))
+    counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     buckets = 1_000_000
     share = {value: min(buckets, buckets * max_rows // max(counts.get(value, 0), 1)) for value in (0, 1)}
-    bucket = F.pmod(F.xxhash64(*labelled.columns), F.lit(buckets))
-    picked = labelled.where(bucket < F.when(label == 0, share[0]).when(label == 1, share[1]))
-    table = (picked.select(F.col(text_col).alias("text"), label.alias("label"))
-             .mapInArrow(_features, "label int, grams binary").toArrow())
-    grams = [np.frombuffer(row.as_py(), np.int32) for row in table.column("grams")]
-    return _fit(grams, np.asarray(table.column("label"), np.int64))
+    bucket = F.pmod(F.xxhash64(id_col, "label"), F.lit(buckets))
+    sample = known.where(bucket < F.when(F.col("label") == 0, share[0]).when(F.col("label") == 1, share[1]))
+    picked = saved(documents.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(sample), id_col)
+                   .select("text", "label").repartition(TRAINING_PARTS))
+    labels = {row["label"]: row["count"] for row in picked.groupBy("label").count().collect()}
+    weights = np.zeros(1 << FEATURE_BITS, np.float32)
+    if len(labels) < 2:
+        return weights, -1.0
+
+    # N-grams whose split between the classes may be chance are left out (a chi-squared test):
+    # thousands of them would drown the telling ones in a long text.
+    part = labels[1] / (labels[0] + labels[1])
+    expected = (F.col("toxic") + F.col("other")) * part
+    held = (picked.mapInArrow(_counts, "gram int, toxic long, other long")
+            .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+            .where((F.col("toxic") - expected) ** 2 > CHI_SQUARED * expected * (1 - part)).toArrow())
+    grams, toxic, other = (np.asarray(held.column(name)) for name in ("gram", "toxic", "other"))
+    # Counts are smoothed towards the share of the class, so a rare n-gram has a ratio near 0.
+    ratio = np.zeros(1 << FEATURE_BITS)
+    ratio[grams] = np.log((toxic + part) / part) - np.log((other + 1 - part) / (1 - part))
+    table = picked.mapInArrow(partial(_features, chosen=grams), "label int, grams binary").toArrow()
+    return _fit([np.frombuffer(row.as_py(), np.int32) for row in table.column("grams")],
+                np.asarray(table.column("label"), np.int64), ratio)
 
 
 def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
@@ -131,7 +153,7 @@ def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = train(documents.join(labels.where(~held_out), "doc_id"))
+    model = train(documents, labels.where(~held_out))
     return (score_texts(documents, model)
             .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
