@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Rule 25: optional sign, digits, optionally a point followed by digits.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d+)?|\.\d+)$"
+NUMBER_PATTERN = r"\A[+-]?(\d+(\.\d+)?|\.\d+)\z"
 # An implied-decimal amount: optional minus and digits only.
-IMPLIED_PATTERN = r"^-?\d+$"
+IMPLIED_PATTERN = r"\A-?\d+\z"
 
 
 def number_ok_sql(value: str) -> str:
     """SQL of rule 25 on a value: null, blank, 0 or a number passes."""
     v = f"trim({value})"
-    return f"coalesce({v} IS NULL OR {v} = '' OR {v} = '0' OR {v} RLIKE '^[+-]?(\\\\d+(\\\\.\\\\d+)?|\\\\.\\\\d+)$', true)"
+    return f"coalesce({v} IS NULL OR {v} = '' OR {v} = '0' OR {v} RLIKE '^[+-]?(\\\\d+(\\\\.\\\\d+)?|\\\\.\\\\d+)\\\\z', true)"
 
 
 def implied_ok_sql(value: str) -> str:
     """SQL: an implied-decimal value is blank or an optional minus and digits (no point)."""
     v = f"trim({value})"
-    return f"coalesce({v} IS NULL OR {v} = '' OR {v} RLIKE '^-?\\\\d+$', true)"
+    return f"coalesce({v} IS NULL OR {v} = '' OR {v} RLIKE '^-?\\\\d+\\\\z', true)"
 
 
 def is_number_ok(value: Column) -> Column:

@@ -9,11 +9,11 @@ from feedlake.functions.paths import is_control_file
 from feedlake.sources.lines import data_lines, latest_lines, with_roles
 from feedlake.tables import Lake, feed_codes, lines_of
 
-# One CSV cell: a double-quoted run (doubled quotes inside, any text after the closing
-# quote up to the next comma), a quoted run left open to the end of the line, or plain
-# text up to the next comma.
-CSV_CELL = r'(?:^|,)("(?:[^"]|"")*"[^,]*|"(?:[^"]|"")*$|[^,]*)'
-QUOTED_CELL = r'^"((?:[^"]|"")*)"?(.*)$'
+# One CSV cell after its comma: a double-quoted run (doubled quotes inside, any text after
+# the closing quote up to the next comma), a quoted run left open to the end of the line,
+# or plain text up to the next comma.
+CSV_CELL = r',("(?:[^"]|"")*"[^,]*|"(?:[^"]|"")*\z|[^,]*)'
+QUOTED_CELL = r'(?s)\A"((?:[^"]|"")*)"?(.*)\z'
 
 
 def csv_unquote(cell: Column) -> Column:
@@ -25,7 +25,14 @@ def csv_unquote(cell: Column) -> Column:
 
 def csv_cells(line: Column) -> Column:
     """Cells of one CSV record: comma separator, double-quote quoting, no trimming."""
-    return F.transform(F.regexp_extract_all(line, F.lit(CSV_CELL), 1), csv_unquote)
+    # A comma in front gives the first cell, which may be empty, the same shape as the others.
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_CELL), 1), csv_unquote)
+
+
+def csv_separators(line: Column, inside: Column) -> Column:
+    """Commas outside quotes in a line that begins ``inside`` a quoted cell or not."""
+    bare = F.regexp_replace(F.concat(F.when(inside, '"').otherwise(""), line), r'"[^"]*(?:"|\z)', "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit("")))
 
 
 def field_meta(specs: DataFrame, fields: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ partitions from the catalog and returns the locations left for the operator.
 from __future__ import annotations
 
 import datetime as _dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -54,11 +55,20 @@ def compact_table(spark: SparkSession, source: DataFrame, plan: DataFrame, targe
                   proc_ts: _dt.datetime, table: str | None = None,
                   partitions=("site_id", "biz_dt", "proc_instance_id")) -> str:
     """Write the compacted rows to ``target`` (a staging or another table's folder), rebalanced
-    into even files; when ``table`` names a catalog table, point it at the new location."""
+    into even files. When ``table`` names a catalog table with these partitions, each compacted
+    group's partitions are replaced by the new one; all others stay."""
     out = compact_instances(source, plan, new_instance, proc_ts).hint("rebalance", *partitions[:2])
     out.write.mode("errorifexists").partitionBy(*partitions).parquet(target)
     if table:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
+        group, instance = partitions[:-1], partitions[-1]
+        replaced = source.join(plan.select(*group), [source[k].eqNullSafe(plan[k]) for k in group], "left_semi")
+        for row in replaced.select(*partitions).distinct().collect():
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_spec(row, partitions)})")
+        for row in out.select(*group).distinct().collect():
+            spec = _spec(row, group)
+            folder = "/".join(f"{k}={NO_VALUE if row[k] is None else row[k]}" for k in group)
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}, {instance} = '{new_instance}') "
+                      f"LOCATION '{target}/{folder}/{instance}={new_instance}'")
         refresh_statistics(spark, table)
     return target
 
@@ -72,18 +82,38 @@ def refresh_statistics(spark: SparkSession, table: str, partition: dict | None =
     spark.catalog.refreshTable(table)
 
 
+# Folder name of a missing partition value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _spec(row, keys) -> str:
+    """Partition values as SQL; a missing value is NULL."""
+    return ", ".join(f"{k} = " + ("NULL" if row[k] is None else f"'{row[k]}'") for k in keys)
+
+
 def purge_partitions(spark: SparkSession, table: str, plan: DataFrame, keys=("site_id", "biz_dt"),
-                     dry_run: bool = True) -> DataFrame:
-    """Drop the plan's DROP partitions from the catalog (unless ``dry_run``).
+                     dry_run: bool = True, tier: str | None = None) -> DataFrame:
+    """Drop the plan's DROP partitions of ``table`` from the catalog (unless ``dry_run``).
 
+    A plan for several tables or tiers (columns ``tbl_nm`` and ``tier_cd``) applies only where
+    it names this table and ``tier``.
     Returns the dropped partitions; their files stay for the operator to delete
     once the catalog no longer lists them.
     """
+    if "tbl_nm" in plan.columns:
+        plan = plan.where(F.lower("tbl_nm") == table.split(".")[-1].lower())
+    if "tier_cd" in plan.columns:
+        if tier is None:
+            raise ValueError("the plan covers several tiers; name the one that holds the table")
+        plan = plan.where(F.col("tier_cd") == tier)
     drops = plan.where(F.col("action") == "DROP").select(*keys).distinct()
     if not dry_run:
-        for row in drops.collect():
-            spec = ", ".join(f"{k} = '{row[k]}'" for k in keys)
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+        gone = {tuple(None if row[k] is None else str(row[k]) for k in keys) for row in drops.collect()}
+        for listed in spark.sql(f"SHOW PARTITIONS {table}").collect():
+            values = dict(part.split("=", 1) for part in listed[0].split("/"))
+            values = {k: None if v == NO_VALUE else unquote(v) for k, v in values.items()}
+            if tuple(values[k] for k in keys) in gone:
+                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_spec(values, values)})")
     return drops
 
 
@@ -118,6 +148,7 @@ def load_bundles(spark: SparkSession, root: str, lake_root: str, run_id: str,
     }
     staging = f"{lake_root}/_staging/{run_id}"
     fs, stage_path, jvm = _fs(spark, staging)
+    published = []
     try:
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{staging}/{name}")
@@ -126,7 +157,10 @@ def load_bundles(spark: SparkSession, root: str, lake_root: str, run_id: str,
             fs.mkdirs(final.getParent())
             if not fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/{name}"), final):
                 raise RuntimeError(f"could not publish {name}")
+            published.append(final)
     except Exception:
+        for final in published:
+            fs.delete(final, True)
         if fs.exists(stage_path):
             fs.delete(stage_path, True)
         raise

@@ -57,10 +57,9 @@ def transfer_report(source: DataFrame, targets: dict[str, DataFrame], keys=REPEA
     limit = F.lit(error_limit).cast("decimal(18,4)") if error_limit is not None else F.lit(None).cast("decimal(18,4)")
     return out.select(
         "slice_nm", "source_rows", "target_rows", "error_rows", "source_total", "target_total",
-        F.when(F.col("source_rows") == F.col("target_rows") + F.col("error_rows"), "PASS").otherwise("FAIL")
+        F.when(F.col("source_rows") == F.col("target_rows"), "PASS").otherwise("FAIL")
         .alias("count_verdict"),
-        F.when(F.col("error_rows") > 0, "SKIPPED").when(F.col("source_total") == F.col("target_total"), "PASS")
-        .otherwise("FAIL").alias("hash_verdict"),
+        F.when(F.col("source_total") == F.col("target_total"), "PASS").otherwise("FAIL").alias("hash_verdict"),
         threshold_verdict(F.col("error_rows"), F.col("source_rows"), limit).alias("threshold_verdict"))
 
 

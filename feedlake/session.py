@@ -17,12 +17,16 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "feedlake",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "feedlake",
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the feed-load settings applied."""
+    """Create (or reuse) a session with the feed-load settings applied.
+
+    The number of shuffle partitions stays as the cluster sets it unless it is given.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -47,7 +47,7 @@ def split_by_layout(line: Column, layout: Column, layouts=DELIMITED_LAYOUTS) ->
 
 def unquote(value: Column) -> Column:
     """Remove one enclosing pair of double quotes."""
-    return F.regexp_replace(value, r'^"(.*)"$', "$1")
+    return F.regexp_replace(value, r'(?s)\A"(.*)"\z', "$1")
 
 
 def split_fields(line: Column, layout: Column, layouts=DELIMITED_LAYOUTS) -> Column:

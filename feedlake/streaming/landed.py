@@ -31,10 +31,16 @@ def state_root(spark: SparkSession, name: str, source: str) -> str:
 
 
 def lines_stream(spark: SparkSession, root: str, feeds: list[str] | None = None) -> DataFrame:
-    """``feed_lines`` of a landing root read as a file stream."""
+    """``feed_lines`` of a landing root, one file or a folder of part files, read as a file stream."""
     schema = Lake(spark, root).feed_lines.schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "feed_lines.parquet")
-              .option("maxFilesPerTrigger", 1000).parquet(root))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1000)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/feed_lines.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # A stream watches folders, so a table in one file is read through the folder that holds it.
+    if files.getFileStatus(path).isDirectory():
+        stream = reader.parquet(f"{root}/feed_lines.parquet")
+    else:
+        stream = reader.option("pathGlobFilter", "feed_lines.parquet").parquet(root)
     if feeds:
         stream = stream.where(F.col("feed_cd").isin(feeds))
     return stream
