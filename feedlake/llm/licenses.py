@@ -60,7 +60,7 @@ def canonical_lines(text: Column) -> Column:
     plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©).*$", "")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     plain = reduce(lambda form, pair: F.replace(form, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS, plain)
-    return F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def text_digest(lines: Column) -> Column:
