@@ -63,12 +63,15 @@ class WordTokens:
         self.forget()
 
     def forget(self) -> None:
-        self.codes: dict[int, int] = {}
+        # Sorted hashes of the known words and the number of each word; arrays take a tenth of a dict's memory.
+        self.known, self.codes = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def learn(self, hashes: list[int], words: list[str]) -> None:
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
         made = [row.ids for row in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.codes.update(zip(hashes, range(len(self.codes), len(self.codes) + len(words))))
+        at, size = np.searchsorted(self.known, hashes), len(self.known)
+        self.known = np.insert(self.known, at, hashes)
+        self.codes = np.insert(self.codes, at, np.arange(size, size + len(words), dtype=np.int32))
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(made), np.uint32))
         self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in made], dtype=np.int64))
 
@@ -78,13 +81,15 @@ class WordTokens:
             self.forget()
         words = Words(texts, _lower, _stops)
         hashes, place, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        new = [at for at, key in enumerate(keys) if key not in self.codes]
-        if new:
+        at = np.searchsorted(self.known, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = at < len(self.known)
+        new[inside] = self.known[at[inside]] != hashes[inside]
+        if new.any():
             data = words.bytes.tobytes()
             spans = zip(words.starts[place[new]].tolist(), words.ends[place[new]].tolist())
-            self.learn([keys[at] for at in new], [data[start:end].decode() for start, end in spans])
-        codes = np.fromiter(map(self.codes.__getitem__, keys), np.int64, len(keys))[which]
+            self.learn(hashes[new], [data[start:end].decode() for start, end in spans])
+        codes = self.codes[np.searchsorted(self.known, hashes)][which]
         counts = self.starts[codes + 1] - self.starts[codes]
         bounds = np.append(0, np.cumsum(counts))
         ids = self.ids[np.repeat(self.starts[codes] - bounds[:-1], counts) + np.arange(bounds[-1])]

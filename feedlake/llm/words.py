@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 SEPARATORS = b" \t\n\x0b\x0c\r"
 # Bytes of text handled at once; keeps a task's working memory near 40 times this size.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[list(SEPARATORS)] = True
