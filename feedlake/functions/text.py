@@ -70,6 +70,14 @@ def conform_name(name: Column) -> Column:
     return F.regexp_replace(out, "^_|_$", "")
 
 
+def replace_each(value: Column, chars: str, replacement: str) -> Column:
+    """Replace every character that occurs in ``chars``; none has a special meaning."""
+    if not chars:
+        return value
+    listed = _char_class([(ord(char), ord(char)) for char in chars])
+    return F.regexp_replace(value, listed, replacement.replace("\\", "\\\\").replace("$", "\\$"))
+
+
 def collapse_spaces(value: Column) -> Column:
     """White-space runs become one space; ends trimmed."""
     return F.trim(F.regexp_replace(value, "\\s+", " "))

@@ -3,10 +3,13 @@ broken over several lines, and quarantine of wrong-shaped lines."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlake import spec as S
-from feedlake.functions.text import DEFAULT_CONTROL_REPLACEMENTS, scrub
+from feedlake.functions.paths import country_folder
+from feedlake.functions.text import DEFAULT_CONTROL_REPLACEMENTS, replace_each, scrub
 from feedlake.operators.ordering import BLOCK_LINES, running_sum_before
 from feedlake.sources.lines import data_lines, latest_lines, with_roles
 from feedlake.tables import Lake, feed_codes, lines_of
@@ -35,6 +38,34 @@ def scrub_control_chars(spark: SparkSession, root: str) -> DataFrame:
     return scrub_lines(latest_lines(Lake(spark, root).feed_lines))
 
 
+def scrub_by_rules(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Replace characters by the rules of each line's feed and country, in ``rule_no`` order.
+
+    The rules are a small registry. Feeds and countries with the same rules share one
+    expression, so each line passes through the replacements of its own rules only.
+    """
+    ordered: dict[tuple[str, str], list[tuple[str, str]]] = {}
+    for rule in sorted(rules.collect(), key=lambda rule: rule["rule_no"]):
+        ordered.setdefault((rule["feed_cd"], rule["ctry_cd"]), []).append((rule["chars"], rule["replacement"]))
+    sets = sorted({tuple(steps) for steps in ordered.values()})
+    owners = lines.sparkSession.createDataFrame(
+        [(feed, country, sets.index(tuple(steps))) for (feed, country), steps in ordered.items()],
+        "feed_cd string, _ctry string, _set int")
+    line = cleaned = F.col("line")
+    for number, steps in enumerate(sets):
+        cleaned = F.when(F.col("_set") == number,
+                         reduce(lambda text, step: replace_each(text, *step), steps, line)).otherwise(cleaned)
+    return (lines.withColumn("_ctry", country_folder(F.col("file_path")))
+            .join(F.broadcast(owners), ["feed_cd", "_ctry"], "left")
+            .select("file_path", "line_no", cleaned.alias("line"), (cleaned != line).alias("changed")))
+
+
+def scrub_by_feed_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines with unwanted characters replaced by the rules set for each feed and country."""
+    lake = Lake(spark, root)
+    return scrub_by_rules(latest_lines(lake.feed_lines), lake.char_rules)
+
+
 def stitch(data: DataFrame, measure, capacity, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Join lines into records until each record's measure reaches ``capacity``.
 

@@ -110,14 +110,18 @@ ERROR_TYPE = "array<struct<field:string,rule:int>>"
 
 
 def _too_wide_sql(value: str, decl: dict, implied: bool) -> str:
-    """SQL: a numeric value too wide for decimal(fld_len, fld_scale)."""
+    """SQL: a number that passes its field's rules but is too wide for decimal(fld_len, fld_scale)."""
+    width = min(decl["fld_len"], 38)
+    ok = number_ok_sql(value)
+    if any(r in S.IMPLIED_DECIMAL_RULES for r in decl["rule_ids"] or []):
+        ok += f" AND {implied_ok_sql(value)}"
     v = f"regexp_replace(trim({value}), '^[+-]', '')"
     if implied:
-        wide = f"length(regexp_replace({v}, '^0+', '')) > {decl['fld_len']}"
+        wide = f"length(regexp_replace({v}, '^0+', '')) > {width}"
     else:
         int_part = f"regexp_replace(get(split({v}, '\\\\.', 2), 0), '^0+', '')"
-        wide = f"length({int_part}) > {decl['fld_len'] - decl['fld_scale']}"
-    return f"coalesce(trim({value}) <> '' AND {number_ok_sql(value)} AND {wide}, false)"
+        wide = f"length({int_part}) > {width - decl['fld_scale']}"
+    return f"coalesce(trim({value}) <> '' AND {ok} AND {wide}, false)"
 
 
 def _is_implied(decl: dict, feed_implied: bool) -> bool:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from feedlake.functions.dates import wall_clock
 
@@ -117,52 +117,18 @@ def purge_partitions(spark: SparkSession, table: str, plan: DataFrame, keys=("si
     return drops
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def load_bundles(spark: SparkSession, root: str, lake_root: str, run_id: str,
-                 feed_cd: str = "WEB_ANALYTICS_D01") -> DataFrame:
-    """Load analytics bundles: every member table of a bundle is staged, then all are
-    published together; a bundle failing any check publishes nothing, and a failed
-    load removes what this run staged. Returns the per-bundle checks."""
-    from feedlake.operators.deliveries import _landed, bundle_checks, manifest_values
-    from feedlake.sources.binary import member_lines
-    from feedlake.tables import Lake
-
-    lake = Lake(spark, root)
-    zips = _landed(lake, feed_cd, ".zip")
-    checks = bundle_checks(zips, manifest_values(_landed(lake, feed_cd, ".txt"))).cache()
-    good = checks.where("loaded").select(F.col("zip_path").alias("file_path"))
-    lines = member_lines(zips.join(good, "file_path", "left_semi"), ("hit_data.tsv", "lookup/browser.tsv"))
-    parts = F.split("line", "\t", -1)
-    tables = {
-        "hits": lines.where(F.col("member_nm") == "hit_data.tsv").select(
-            F.col("file_path").alias("zip_path"), "line_no", *[F.get(parts, i).alias(n) for i, n in enumerate(
-                ("hit_id", "visitor_id", "hit_ts", "page_url", "event_list"))]),
-        "browser": lines.where(F.col("member_nm") == "lookup/browser.tsv").select(
-            F.col("file_path").alias("zip_path"), "line_no", F.get(parts, 0).alias("browser_id"),
-            F.get(parts, 1).alias("browser_nm")),
-    }
-    staging = f"{lake_root}/_staging/{run_id}"
-    fs, stage_path, jvm = _fs(spark, staging)
-    published = []
-    try:
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{staging}/{name}")
-        for name in tables:
-            final = jvm.org.apache.hadoop.fs.Path(f"{lake_root}/curated/wan_analytics_{name}/run={run_id}")
-            fs.mkdirs(final.getParent())
-            if not fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/{name}"), final):
-                raise RuntimeError(f"could not publish {name}")
-            published.append(final)
-    except Exception:
-        for final in published:
-            fs.delete(final, True)
-        if fs.exists(stage_path):
-            fs.delete(stage_path, True)
-        raise
-    fs.delete(stage_path, True)
-    return checks
+def purge_history(spark: SparkSession, table: str, keep: int = 7, dry_run: bool = True) -> DataFrame:
+    """Keep each site's newest ``keep`` business dates of a history table, with all their instances.
+
+    Returns the plan, one row per site and date, and applies it unless ``dry_run``. The
+    catalog drops the partitions; of a managed table it then deletes their files as well.
+    """
+    listed = [dict(part.split("=", 1) for part in row[0].split("/"))
+              for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    dates = spark.createDataFrame(
+        [(None if part["site_id"] == NO_VALUE else unquote(part["site_id"]), part["biz_dt"]) for part in listed],
+        "site_id string, biz_dt string").distinct()
+    newest = F.dense_rank().over(Window.partitionBy("site_id").orderBy(F.col("biz_dt").desc()))
+    plan = dates.withColumn("action", F.when(newest <= keep, "KEEP").otherwise("DROP"))
+    purge_partitions(spark, table, plan, dry_run=dry_run)
+    return plan

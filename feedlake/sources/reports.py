@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from feedlake import spec as S
 from feedlake.operators.parsing import csv_cells, field_meta
 from feedlake.operators.rules import feed_rules
-from feedlake.sources.lines import latest_lines
-from feedlake.tables import Lake, feed_codes, lines_of
+from feedlake.tables import Lake, feed_codes
 
 
 def alias_position(cells: Column, aliases: Column) -> Column:
@@ -40,7 +39,7 @@ def report_lines(lake: Lake) -> DataFrame:
     feeds = feed_codes(lake.feed_specs, F.col("layout_cd") == "CSVR")
     meta = field_meta(lake.feed_specs, lake.feed_fields).where(F.col("feed_cd").isin(feeds)).select(
         "feed_cd", "decls", "n_fields", "implied_dec_flg")
-    return latest_lines(lines_of(lake, feeds), deliveries=lake.feed_lines).join(F.broadcast(meta), "feed_cd")
+    return lake.prepared_lines(feeds).join(F.broadcast(meta), "feed_cd")
 
 
 def locate_report_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -55,28 +54,38 @@ def locate_report_headers(spark: SparkSession, root: str) -> DataFrame:
                            .cast("int").alias("col_idx"))
 
 
-def ingest_report_csv_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Report CSV files loaded past their preamble, fields taken by aliased header columns."""
-    lake = Lake(spark, root)
+def report_records(lake: Lake) -> tuple[DataFrame, DataFrame]:
+    """Rows below the header of each report with ``fields``, ``errors`` and ``dropped`` (fewer cells
+    than the header), and each report's ``header_line_no`` (null without a header).
+
+    Fields stand in declared order, whatever the order of the columns; numbers have no commas.
+    """
     rules = feed_rules(lake, F.col("layout_cd") == "CSVR")
     lines = report_lines(lake)
     found = header_rows(lines)
-    body = lines.join(found, "file_path").where(F.col("line_no") > F.col("header_line_no"))
-    cells = csv_cells(F.col("line"))
-    body = body.withColumn("_cells", cells)
-    kept = body.where(F.size("_cells") >= F.col("header_width"))
+    body = (lines.join(found, "file_path").where(F.col("line_no") > F.col("header_line_no"))
+            .withColumn("_cells", csv_cells(F.col("line"))))
     values = F.transform(F.arrays_zip(F.col("decls").alias("d"), F.col("col_idx").alias("i")),
                          lambda z: F.when(z["d"]["data_type_cd"].isin(*S.NUMERIC_TYPES),
                                           F.replace(F.get(F.col("_cells"), z["i"]), F.lit(","), F.lit("")))
                          .otherwise(F.get(F.col("_cells"), z["i"])))
-    checked = kept.withColumn("_values", values).withColumn("_errors", rules.errors("_values", overflow=True))
-    tallies = (checked.groupBy("file_path")
-               .agg(F.count_if(F.size("_errors") == 0).alias("loaded_rows"),
-                    F.count_if(F.size("_errors") > 0).alias("rejected_rows")))
-    dropped = (body.where(F.size("_cells") < F.col("header_width")).groupBy("file_path")
-               .agg(F.count("*").alias("dropped_rows")))
-    files = lines.select("file_path").distinct()
-    return (files.join(found.select("file_path", "header_line_no"), "file_path", "left")
-            .join(tallies, "file_path", "left").join(dropped, "file_path", "left")
-            .fillna(0, ["loaded_rows", "rejected_rows", "dropped_rows"])
-            .select("file_path", "header_line_no", "loaded_rows", "rejected_rows", "dropped_rows"))
+    rows = (body.withColumn("dropped", F.size("_cells") < F.col("header_width")).withColumn("fields", values)
+            .withColumn("errors", F.when(~F.col("dropped"), rules.errors("fields", overflow=True)))
+            .select("file_path", "feed_cd", "line_no", "fields", "errors", "dropped"))
+    files = lines.groupBy("file_path").agg(F.first("feed_cd").alias("feed_cd"))
+    return rows, files.join(found.select("file_path", "header_line_no"), "file_path", "left")
+
+
+def report_tallies(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Loaded, rejected and dropped rows of each report."""
+    tallies = (rows.groupBy("file_path")
+               .agg(F.count_if(F.size("errors") == 0).alias("loaded_rows"),
+                    F.count_if(F.size("errors") > 0).alias("rejected_rows"),
+                    F.count_if("dropped").alias("dropped_rows")))
+    return files.join(tallies, "file_path", "left").fillna(0, ["loaded_rows", "rejected_rows", "dropped_rows"])
+
+
+def ingest_report_csv_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Report CSV files loaded past their preamble, fields taken by aliased header columns."""
+    return report_tallies(*report_records(Lake(spark, root))).select(
+        "file_path", "header_line_no", "loaded_rows", "rejected_rows", "dropped_rows")

@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from feedlake.sources.lines import latest_lines
+
 TABLE_NAMES = (
     "feed_specs", "feed_fields", "feed_lines", "landed_files", "run_log", "stage_log",
     "table_partitions", "account_history", "biz_calendar", "holiday_dates", "column_policy",
-    "doc_routes",
+    "doc_routes", "char_rules",
 )
 
 
 class Lake:
-    """Reads the named Parquet tables of one landing zone (``<root>/<name>.parquet``)."""
+    """Reads the named Parquet tables of one landing zone (``<root>/<name>.parquet``).
+
+    ``lines`` are prepared text lines (see :func:`feedlake.sources.lines.latest_lines`) that
+    the text loads take in place of the table ``feed_lines``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, lines: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.lines = lines
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
@@ -71,6 +78,18 @@ class Lake:
     def doc_routes(self) -> DataFrame:
         return self.table("doc_routes")
 
+    @property
+    def char_rules(self) -> DataFrame:
+        # Rows equal in (feed_cd, ctry_cd, rule_no) are copies of one rule.
+        return self.table("char_rules").dropDuplicates(["feed_cd", "ctry_cd", "rule_no"])
+
+    def prepared_lines(self, feeds: list[str]) -> DataFrame:
+        """The given feeds' files at their latest delivery, one trailing CR removed."""
+        wanted = F.col("feed_cd").isin(feeds) if feeds else F.lit(False)
+        if self.lines is not None:
+            return self.lines.where(wanted)
+        return latest_lines(self.feed_lines.where(wanted), deliveries=self.feed_lines)
+
     def registered_runs(self) -> DataFrame:
         """run_log rows whose proc_id is ``LD_<feed_cd>`` of a registered feed."""
         feeds = self.feed_specs.select(F.concat(F.lit("LD_"), "feed_cd").alias("proc_id"), "feed_cd")

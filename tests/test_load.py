@@ -1,46 +1,187 @@
-"""Writing loads: published files only, rejects kept, reruns replace, logs appended."""
+"""Loads: what they write, what reruns replace, and what they leave alone."""
 
 from __future__ import annotations
 
-import datetime as _dt
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from feedlake.operators import framing
-from feedlake.plans.load import load_feeds
-
-
-def test_load_writes_and_reruns(spark, data_dir, scratch_dir):
-    root = os.path.join(data_dir, "sf0.01")
-    out = os.path.join(scratch_dir, "lake")
-    verdicts = load_feeds(spark, root, out, proc_ts=_dt.datetime(2026, 5, 1, 6, 0)).toPandas()
-    typed_rows = spark.read.parquet(f"{out}/curated/cbs_acctbal").count()
-    published = verdicts[verdicts.published & (verdicts.feed_cd == "CBS_ACCTBAL_D01")]
-    assert typed_rows == int(published.loaded_rows.sum())
-    failed = verdicts[~verdicts.published]
-    assert len(failed) > 0
-    rejects = spark.read.parquet(f"{out}/curated/cbs_acctbal_err")
-    assert rejects.where(F.size("errors") == 0).count() == 0
-    runs = spark.read.parquet(f"{out}/ops/run_log")
-    assert runs.count() == len(verdicts)
-    assert runs.where(F.col("proc_status_cd") == "F").count() == len(failed)
-    # A rerun of the same deliveries replaces the partitions it wrote.
-    load_feeds(spark, root, out, proc_ts=_dt.datetime(2026, 5, 1, 7, 0))
-    assert spark.read.parquet(f"{out}/curated/cbs_acctbal").count() == typed_rows
-    assert spark.read.parquet(f"{out}/ops/run_log").count() == 2 * len(verdicts)
-
-
-def test_history_and_skip_mode_dumps(spark, data_dir, scratch_dir):
-    root = os.path.join(data_dir, "sf0.01")
-    out = os.path.join(scratch_dir, "lake2")
-    cond = F.col("skip_malformed_flg") | (F.col("load_type_cd") == "HST")
-    load_feeds(spark, root, out, condition=cond, proc_ts=_dt.datetime(2026, 5, 1, 6, 0))
-    dump = spark.read.parquet(f"{out}/curated/crd_txndtl_dump")
-    quarantined = framing.quarantine_malformed_lines(spark, root).count()
-    assert dump.count() == quarantined and "dump_record" in dump.columns
-    # History files failing their threshold publish nothing; their runs are logged as failed.
-    runs = spark.read.parquet(f"{out}/ops/run_log").where(F.col("proc_id") == "LD_TRD_BONDPOS_D01")
-    assert runs.count() == 2 and runs.where(F.col("proc_status_cd") == "F").count() == 2
-    typed = f"{out}/curated/trd_bondpos"
-    assert not os.path.exists(typed) or not [d for d in os.listdir(typed) if d.startswith("site_id=")]
+from feedlake.operators import attachments, framing
+from feedlake.plans import ingest, load
+from feedlake.plans.maintenance import purge_history
+from feedlake.sources.discovery import missing_deliveries
+from feedlake.sources.files import read_text_folder
+
+STAFF = "HR_STAFFDIR_D01"
+BALANCES = "CBS_ACCTBAL_D01"
+
+
+def root_of(data_dir):
+    return os.path.join(data_dir, "sf0.01")
+
+
+def delivery(spark, feed, country, day, records, landed=1, count=None):
+    """Lines of a made-up delivery with header and trailer."""
+    path = f"/landing/{feed[:3]}/{country}/{feed}_{country}_{day}_0000001.txt"
+    total = sum(int(record.split("|")[2]) for record in records if record.split("|")[2].isdigit())
+    lines = [f"H|{day}|{country}|{feed[:3]}||", *records, f"T|{len(records) if count is None else count}|{total}"]
+    return spark.createDataFrame(
+        [(path, feed, number, line, dt.datetime(2026, 5, landed)) for number, line in enumerate(lines, 1)],
+        "file_path string, feed_cd string, line_no long, line string, landed_ts timestamp_ntz")
+
+
+def balance(account, amount):
+    return f"{account}|SGD|{amount}|5|20260101|B001|A"
+
+
+def test_load_writes_one_instance_and_reruns_replace(spark, data_dir, scratch_dir):
+    root = root_of(data_dir)
+    run = load.load_feeds(spark, root, scratch_dir, ingest.delimited_ht())
+    verdicts = ingest.load_enveloped(load.Lake(spark, root), ingest.delimited_ht())[1].toPandas()
+    published = verdicts[verdicts.published & (verdicts.feed_cd == BALANCES)]
+    typed = load.typed_rows(spark, root, scratch_dir, BALANCES)
+    assert typed.count() == int(published.loaded_rows.sum()) > 0
+    runs = load.table_of(spark, scratch_dir, "run_log").collect()
+    assert len(runs) == len(verdicts)
+    assert sum(row.proc_status_cd == "F" for row in runs) == (~verdicts.published).sum() > 0
+    ids = {row.proc_instance_id for table in (typed, load.table_of(spark, scratch_dir, "rejects"))
+           for row in table.select("proc_instance_id").distinct().collect()}
+    assert ids == {run} == {row.proc_instance_id for row in runs}
+    assert load.table_of(spark, scratch_dir, "rejects").where(F.size("errors") == 0).count() == 0
+    assert os.listdir(os.path.join(scratch_dir, "staging")) == []
+    load.load_feeds(spark, root, scratch_dir, ingest.delimited_ht())
+    assert load.typed_rows(spark, root, scratch_dir, BALANCES).count() == typed.count()
+    assert load.table_of(spark, scratch_dir, "run_log").count() == 2 * len(verdicts)
+
+
+def test_rerun_of_a_date_clears_its_rows_and_leaves_others(spark, data_dir, scratch_dir):
+    def run(lines, **scope):
+        load.load_feeds(spark, root_of(data_dir), scratch_dir, F.col("feed_cd") == BALANCES, lines=lines, **scope)
+        rows = load.typed_rows(spark, root_of(data_dir), scratch_dir, BALANCES).collect()
+        rejects = load.current(spark, scratch_dir, load.table_of(spark, scratch_dir, "rejects")).collect()
+        return sorted((str(row.biz_dt), row.acct_no, str(row.bal_amt)) for row in rows), len(rejects)
+
+    good = [balance(str(number), 150) for number in range(200)]
+    first = delivery(spark, BALANCES, "SG", "20260105", [*good, balance("x", "1.5")])
+    other = delivery(spark, BALANCES, "SG", "20260106", good[:1])
+    rows, rejects = run(first.unionByName(other))
+    assert len(rows) == 201 and rejects == 1 and rows[0] == ("2026-01-05", "0", "1.50")
+    failing = delivery(spark, BALANCES, "SG", "20260105", good[:3], landed=2, count=9)
+    changed = delivery(spark, BALANCES, "SG", "20260106", good[:2], landed=2)
+    scope = {"country": "SG", "biz_dt": dt.date(2026, 1, 5)}
+    assert run(failing.unionByName(changed), **scope) == ([("2026-01-06", "0", "1.50")], 0)
+    # A file that is no longer delivered loses its rows when its date is loaded again.
+    assert run(other.limit(0), country="SG", biz_dt=dt.date(2026, 1, 6)) == ([], 0)
+
+
+def test_history_feeds_keep_each_delivery_once_and_dump_broken_files(spark, data_dir, scratch_dir):
+    def run(lines):
+        load.load_feeds(spark, root_of(data_dir), scratch_dir, F.col("feed_cd") == STAFF, lines=lines)
+        return load.typed_rows(spark, root_of(data_dir), scratch_dir, STAFF).count()
+
+    record = "S1|Ann|10|20200101|G1"
+    assert run(delivery(spark, STAFF, "SG", "20260105", [record])) == 1
+    assert run(delivery(spark, STAFF, "SG", "20260105", [record, record], landed=2)) == 3
+    assert run(delivery(spark, STAFF, "SG", "20260105", [record, record], landed=2)) == 3
+    assert run(delivery(spark, STAFF, "SG", "20260106", [record, "S2|too|7|many|fields|here"])) == 3
+    assert load.table_of(spark, scratch_dir, "dump").count() == 2
+    runs = load.table_of(spark, scratch_dir, "run_log").where("biz_dt = '2026-01-06'").collect()
+    assert [(row.proc_status_cd, row.proc_error_txt) for row in runs] == [("F", "DUMPED")]
+
+
+def test_outputs_agree_with_the_verdicts(spark, data_dir, scratch_dir):
+    root = root_of(data_dir)
+    rows = load.load_feed_outputs(spark, root, scratch_dir).cache()
+    assert rows.count() == rows.select("output", "file_path", "item_no").distinct().count()
+    counts = {(row.output, row.file_path): row["count"] for row in rows.groupBy("output", "file_path").count().collect()}
+    for verdict in ingest.ingest_fixed_width_feed(spark, root).collect() + \
+            ingest.ingest_control_file_feed(spark, root).collect():
+        typed = counts.get(("TYPED", verdict.file_path), 0)
+        assert typed == (verdict.loaded_rows if verdict.published else 0)
+        assert counts.get(("REJECT", verdict.file_path), 0) == (verdict.rejected_rows or 0)
+    quarantined = framing.quarantine_malformed_lines(spark, root).groupBy("file_path").count().collect()
+    assert quarantined and all(counts[("DUMP", row.file_path)] == row["count"] for row in quarantined)
+
+
+def test_loads_take_lines_of_a_text_folder(spark, data_dir, scratch_dir):
+    folder = os.path.join(scratch_dir, "in+box 1")
+    path = f"/landing/HRS/SG/{STAFF}_SG_20260105_0000001.txt"
+    os.makedirs(os.path.dirname(folder + path))
+    with open(folder + path, "w", newline="") as file:
+        file.write("H|20260105|SG|HRS||\r\nS1|Ann\r\r\n|10|20200101|G1\nT|1|\n")
+    lines = read_text_folder(spark, folder, [STAFF, "HR"])
+    assert [(row.file_path, row.feed_cd, row.line_no, row.line) for row in lines.orderBy("line_no").collect()] == [
+        (path, STAFF, 1, "H|20260105|SG|HRS||"), (path, STAFF, 2, "S1|Ann\r"), (path, STAFF, 3, "|10|20200101|G1"),
+        (path, STAFF, 4, "T|1|")]
+    load.load_feeds(spark, root_of(data_dir), scratch_dir, lines=lines)
+    assert [row.staff_nm for row in load.typed_rows(spark, root_of(data_dir), scratch_dir, STAFF).collect()] == ["Ann"]
+
+
+def test_restarts_leave_blocked_keys_alone(spark, data_dir, scratch_dir):
+    outcome = load.run_restart_plan(spark, root_of(data_dir), scratch_dir).collect()
+    runs = {row.file_path for row in load.table_of(spark, scratch_dir, "run_log").collect()}
+    assert {row.file_path for row in outcome if row.outcome in ("LOADED", "FAILED")} == runs != set()
+    assert all((row.outcome == "BLOCKED") == (row.action == "BLOCK") for row in outcome)
+
+
+def test_report_rows_and_bundles_reload_without_doubles(spark, data_dir, scratch_dir):
+    from feedlake.operators.deliveries import ingest_archive_bundle
+    from feedlake.sources.reports import ingest_report_csv_feed
+    root = root_of(data_dir)
+    for _ in range(2):
+        reports = load.load_report_rows(spark, root, f"{scratch_dir}/reports").count()
+        hits = load.load_bundle_hits(spark, root, f"{scratch_dir}/bundles").groupBy("zip_path").count().collect()
+    assert reports == ingest_report_csv_feed(spark, root).agg(F.sum("loaded_rows")).first()[0] > 0
+    loaded = {row.zip_path: row.hit_rows for row in ingest_archive_bundle(spark, root).collect() if row.loaded}
+    assert {row.zip_path: row["count"] for row in hits} == loaded != {}
+
+
+def test_missing_deliveries(spark, scratch_dir):
+    day = dt.date(2026, 1, 2)
+    tables = {
+        "feed_specs": ([("A_D01", "SYS", "D", ["SG", "MY", "SG"], r"A_D01_[A-Z]{2}_{yyyyMMdd}\.txt")],
+                       "feed_cd string, src_sys_cd string, freq_cd string, ctry_list array<string>, file_regex string"),
+        "feed_lines": ([("/landing/SYS/SG/A_D01_SG_20260101.txt", dt.datetime(2026, 1, 1))],
+                       "file_path string, landed_ts timestamp_ntz"),
+        "landed_files": ([], "file_path string, modification_ts timestamp_ntz"),
+        "holiday_dates": ([("SYS", "MY", day), ("SYS", "MY", day)], "src_sys_cd string, ctry_cd string, holiday_dt date"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    missing = missing_deliveries(spark, scratch_dir, dt.date(2026, 1, 1), dt.date(2026, 1, 3)).collect()
+    first, last = dt.date(2026, 1, 1), dt.date(2026, 1, 3)
+    assert {(row.ctry_cd, row.biz_dt, row.last_delivery_dt) for row in missing} == {
+        ("MY", first, None), ("MY", last, None), ("SG", day, first), ("SG", last, first)}
+
+
+def test_character_rules_of_a_feed_and_country(spark):
+    lines = spark.createDataFrame([("/landing/S/SG/f", "A", 1, "a.b$\U0001f600"), ("/landing/S/MY/f", "A", 1, "a.b")],
+                                  "file_path string, feed_cd string, line_no long, line string")
+    rules = spark.createDataFrame([("A", "SG", 2, "$", "\\"), ("A", "SG", 1, ".\U0001f600", "$1")],
+                                  "feed_cd string, ctry_cd string, rule_no int, chars string, replacement string")
+    assert {(row.line, row.changed) for row in framing.scrub_by_rules(lines, rules).collect()} == {
+        ("a\\1b\\\\1", True), ("a.b", False)}
+
+
+def test_attachments_are_stored_once(spark, data_dir, scratch_dir):
+    store = f"{scratch_dir}/store"
+    first = attachments.store_attachments(spark, root_of(data_dir), store=store).collect()
+    again = attachments.store_attachments(spark, root_of(data_dir), store=store).collect()
+    stored = spark.read.parquet(store)
+    assert sorted(first) == sorted(again) and len(first) == stored.count() > 0
+    assert stored.where((F.md5("content") != F.col("md5_digest")) | (F.length("content") != F.col("byte_cnt"))).count() == 0
+
+
+def test_purge_keeps_the_newest_dates_of_each_site(spark):
+    name = f"history_{os.urandom(4).hex()}"
+    rows = [(site, dt.date(2026, 1, day), f"i{day}") for site in ("SG", None) for day in range(1, 5)]
+    (spark.createDataFrame(rows, "site_id string, biz_dt date, proc_instance_id string")
+     .write.partitionBy("site_id", "biz_dt").format("parquet").saveAsTable(name))
+    plan = purge_history(spark, name, keep=3)
+    assert plan.where("action = 'DROP'").count() == 2 and spark.table(name).count() == 8
+    for _ in range(2):
+        purge_history(spark, name, keep=3, dry_run=False)
+        assert {(row.site_id, row.biz_dt.day) for row in spark.table(name).collect()} == {
+            (site, day) for site in ("SG", None) for day in (2, 3, 4)}
+    spark.sql(f"DROP TABLE {name}")

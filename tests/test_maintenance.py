@@ -66,16 +66,6 @@ def test_compaction_and_purge(spark, scratch_dir):
     spark.sql("DROP TABLE purge_test")
 
 
-def test_load_bundles(spark, data_dir, scratch_dir):
-    from feedlake.plans.maintenance import load_bundles
-    root = os.path.join(data_dir, "sf0.01")
-    checks = load_bundles(spark, root, scratch_dir, "20260501060000000.1").collect()
-    hits = spark.read.parquet(f"{scratch_dir}/curated/wan_analytics_hits/run=20260501060000000.1")
-    loaded = {r.zip_path: r.hit_rows for r in checks if r.loaded}
-    assert {r.zip_path: r["count"] for r in hits.groupBy("zip_path").count().collect()} == loaded
-    assert not os.path.exists(f"{scratch_dir}/_staging/20260501060000000.1")
-
-
 def test_export_extract_archives_previous(spark, data_dir, scratch_dir):
     from feedlake.operators.history import export_filtered_extract
     from feedlake.plans.publish import export_extract
