@@ -18,6 +18,7 @@ SPELLINGS = [
     ("authoris", "authoriz"), ("recognis", "recogniz"), ("organis", "organiz"), ("utilis", "utiliz"),
     ("favour", "favor"), ("behaviour", "behavior"), ("fulfil ", "fulfill "), ("whilst", "while"),
     ("non commercial", "noncommercial"), ("copyright owner", "copyright holder"), ("per cent", "percent"),
+    ("https ", "http "),
 ]
 
 # Licences by their SPDX name: notices, and short licences in full.
@@ -55,17 +56,35 @@ PERFORMANCE OF THIS SOFTWARE."""),
 ]
 
 
+# What a copyright notice has after the word, and licence wording has not.
+_YEAR = r"(?:\d{4}|[<\[{(]?(?:yyyy|year|dates?)\b)"
+_MARK = rf"(?:\(c\)|©|{_YEAR})"
+# Notices and addresses inside licence texts. They go wherever they stand, as lines may break around them.
+_INNER_NOTICES = (
+    r"copyright\s+(?:(?:\(c\)|©)\s+)?(?:[\d,\s-]+free\s+software\s+foundation,?\s+inc\b"
+    r"|[<\[{]?(?:year|yyyy|19yy)[>\]}]?,?\s+[<\[{]?name\s+of\s+(?:author|copyright\s+owner)\b)"
+    r"|\b(?:51\s+franklin|59\s+temple|675\s+mass)\s[^<]{0,70}?\busa\b|\ball\s+rights\s+reserved\b")
+_NOTICE_LINE = (rf"(?m)^[^\p{{L}}\p{{N}}\n]*(?:©|\(c\)[ \t]*(?:copyright\b|{_YEAR})"
+                rf"|(?:portions )?copyright\b[^\p{{L}}\p{{N}}\n]*{_MARK}).*$")
+
+
+def _spelled(text: Column, spellings: list[tuple[str, str]]) -> Column:
+    return reduce(lambda form, pair: F.replace(form, F.lit(pair[0]), F.lit(pair[1])), spellings, text)
+
+
 def canonical_lines(text: Column) -> Column:
-    """Lines of a text in canonical form, without empty and copyright lines."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©).*$", "")
-    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
-    plain = reduce(lambda form, pair: F.replace(form, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS, plain)
+    """Lines of a text in canonical form, without empty lines and copyright notices."""
+    plain = F.regexp_replace(F.lower(text), _INNER_NOTICES, " ")
+    plain = F.regexp_replace(plain, _NOTICE_LINE, "")
+    plain = _spelled(F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " "), SPELLINGS)
     return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def text_digest(lines: Column) -> Column:
     """Digest of a whole text given as canonical lines; null where nothing is left of it."""
-    return F.when(F.size(lines) > 0, F.md5(F.array_join(lines, " ")))
+    # Spellings of two words may have stood on two lines.
+    text = _spelled(F.array_join(lines, " "), [pair for pair in SPELLINGS if " " in pair[0]])
+    return F.when(F.size(lines) > 0, F.md5(text))
 
 
 def find_licenses(documents: DataFrame, known: DataFrame, id_col: str = "doc_id",

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -175,6 +176,18 @@ def test_licenses(spark):
     assert found[5].text_digest is None and found[6].text_digest is None
 
 
+def test_rewrapped_licenses(spark):
+    known = spark.createDataFrame(licenses.KNOWN_LICENSES, "license string, text string")
+    rows, names = [], []
+    for name, text in licenses.KNOWN_LICENSES:
+        for width in (30, 50, 65, 72, 79, 100, 10**6):
+            wrapped = "\n\n".join(textwrap.fill(part, width) for part in re.split(r"\n\s*\n", text))
+            rows.append((len(rows), "Copyright 2021 Someone\nAll rights reserved.\n\n" + wrapped, ""))
+            names.append(name)
+    found = licenses.find_licenses(spark.createDataFrame(rows, SCHEMA), known).collect()
+    assert {row.doc_id: row.text_licenses for row in found} == {at: [name] for at, name in enumerate(names)}
+
+
 def test_leaks(spark, texts):
     item = " ".join(f"token{i}" for i in range(30))
     words = item.split()
