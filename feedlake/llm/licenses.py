@@ -7,7 +7,9 @@ licence. A document is looked up as a whole, and each of its lines as a licence
 
 from __future__ import annotations
 
+import json
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,48 +23,42 @@ SPELLINGS = [
     ("https ", "http "),
 ]
 
-# Licences by their SPDX name: notices, and short licences in full.
-KNOWN_LICENSES = [
+# Notices by the SPDX name of their licence.
+NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("MIT", """MIT License
-
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
-    ("ISC", """ISC License
-
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
-AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
-PERFORMANCE OF THIS SOFTWARE."""),
 ]
 
 
+def read_texts() -> list[tuple[str, str]]:
+    """Whole licence texts by SPDX name, with and without each usual title and the appendix on how to apply them.
+
+    The text of a GNU licence does not say whether later versions apply too; it has the name ending in ``-only``.
+    """
+    texts = []
+    for line in files("feedlake.llm").joinpath("known_licenses.jsonl").read_text("utf-8").splitlines():
+        entry = json.loads(line)
+        for title in ["", *entry.get("titles", [])]:
+            for appendix in {"", entry.get("appendix", "")}:
+                texts.append((entry["license"], f"{title}\n\n{entry['text']}\n\n{appendix}".strip()))
+    return texts
+
+
+KNOWN_LICENSES = NOTICES + read_texts()
+
 # What a copyright notice has after the word, and licence wording has not.
 _YEAR = r"(?:\d{4}|[<\[{(]?(?:yyyy|year|dates?)\b)"
 _MARK = rf"(?:\(c\)|©|{_YEAR})"
 # Notices and addresses inside licence texts. They go wherever they stand, as lines may break around them.
 _INNER_NOTICES = (
-    r"copyright\s+(?:(?:\(c\)|©)\s+)?(?:[\d,\s-]+free\s+software\s+foundation,?\s+inc\b"
-    r"|[<\[{]?(?:year|yyyy|19yy)[>\]}]?,?\s+[<\[{]?name\s+of\s+(?:author|copyright\s+owner)\b)"
+    r"copyright\s+(?:(?:\(c\)|©)\s+)?(?:[\d,\s-]+"
+    r"(?:(?:free\s+software\s+foundation|unicode),?\s+inc|the\s+perl\s+foundation)\b"
+    r"|[<\[{]?(?:year|yyyy|19yy|19xx|_{4,})[>\]}]?,?\s+"
+    r"(?:[<\[{]?name\s+of\s+(?:author|copyright\s+owner)|your\s+name|_{4,})\b)"
     r"|\b(?:51\s+franklin|59\s+temple|675\s+mass)\s[^<]{0,70}?\busa\b|\ball\s+rights\s+reserved\b")
 _NOTICE_LINE = (rf"(?m)^[^\p{{L}}\p{{N}}\n]*(?:©|\(c\)[ \t]*(?:copyright\b|{_YEAR})"
                 rf"|(?:portions )?copyright\b[^\p{{L}}\p{{N}}\n]*{_MARK}).*$")

@@ -181,13 +181,21 @@ def test_rewrapped_licenses(spark):
     rows, names = [], []
     for name, text in licenses.KNOWN_LICENSES:
         for width in (30, 50, 65, 72, 79, 100, 10**6):
-            wrapped = "\n\n".join(textwrap.fill(part, width) for part in re.split(r"\n\s*\n", text))
+            wrapped = "\n\n".join(textwrap.fill(part, width, break_long_words=False)
+                                  for part in re.split(r"\n\s*\n", text))
             rows.append((len(rows), "Copyright 2021 Someone\nAll rights reserved.\n\n" + wrapped, ""))
             names.append(name)
     found = licenses.find_licenses(spark.createDataFrame(rows, SCHEMA), known).collect()
     assert {row.doc_id: row.text_licenses for row in found} == {at: [name] for at, name in enumerate(names)}
 
 
+def test_common_licenses_are_known():
+    whole = {name for name, text in licenses.KNOWN_LICENSES if len(text) > 500}
+    assert whole >= {"0BSD", "Apache-2.0", "Artistic-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0",
+                     "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "ISC", "LGPL-2.1-only",
+                     "LGPL-3.0-only", "MIT", "MPL-2.0", "OFL-1.1", "Unlicense", "Zlib"}
+
+
 def test_leaks(spark, texts):
     item = " ".join(f"token{i}" for i in range(30))
     words = item.split()
