@@ -10,22 +10,37 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.rows import with_columns
 from feedlake.llm.words import IS_SPACE, SEPARATORS, Words, covered, mix
 
 # Least length in bytes, and the least and greatest accepted ratio of compressed to original size.
+# Clean English and Spanish prose of these lengths lies well inside; templated lines and base64 do not.
 BANDS = [
     (0, 0.0, 9.0),
-    (128, 0.2, 1.0),
-    (512, 0.18, 0.85),
-    (2048, 0.15, 0.75),
-    (16384, 0.1, 0.7),
+    (128, 0.4, 1.0),
+    (384, 0.38, 0.85),
+    (512, 0.35, 0.78),
+    (1024, 0.28, 0.72),
+    (2048, 0.24, 0.65),
+    (8192, 0.2, 0.6),
 ]
+# The same for scripts of several bytes a character: ideographs compress less, small alphabets more.
+WIDE_BANDS = [
+    (0, 0.0, 9.0),
+    (128, 0.2, 1.1),
+    (512, 0.18, 0.95),
+    (1024, 0.18, 0.85),
+    (2048, 0.15, 0.73),
+    (8192, 0.12, 0.65),
+]
+# Bytes a character from which a text counts as one of these scripts.
+WIDE = 1.5
 CHUNK_BYTES = 4096
-CHUNK_BAND = (0.15, 0.75)
+CHUNK_BAND = (0.24, 0.65)
+WIDE_CHUNK_BAND = (0.15, 0.7)
 # Share of a text's chunks that may lie outside their band.
 BAD_CHUNKS = 0.2
 SYMBOLS = b"#*$%&|<>"
@@ -65,7 +80,8 @@ def measure(texts: pa.Array) -> dict[str, pa.Array]:
         data = text.encode()
         ratios.append(len(packer.compress(data)) / len(data) if data else 1.0)
         chunks = [data[at: at + CHUNK_BYTES] for at in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-        low, high = (limit * CHUNK_BYTES for limit in CHUNK_BAND)
+        band = WIDE_CHUNK_BAND if len(data) >= WIDE * len(text) else CHUNK_BAND
+        low, high = (limit * CHUNK_BYTES for limit in band)
         outside = sum(not low <= len(packer.compress(chunk)) <= high for chunk in chunks)
         bad.append(outside / len(chunks) if chunks else 0.0)
     return {
@@ -79,6 +95,14 @@ def measure(texts: pa.Array) -> dict[str, pa.Array]:
     }
 
 
+def _inside(length: Column, bands: list[tuple[int, float, float]]) -> Column:
+    """Whether the ratio lies in the band of the text's length."""
+    inside = F.lit(False)
+    for least, low, high in bands:
+        inside = F.when(length >= least, F.col("zstd_ratio").between(low, high)).otherwise(inside)
+    return inside
+
+
 def judge_quality(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the measures, ``base_failed`` and ``kept`` to every row.
 
@@ -87,9 +111,8 @@ def judge_quality(documents: DataFrame, text_col: str = "text") -> DataFrame:
     has no words and fails. Columns with the new names are replaced.
     """
     length = F.octet_length(F.coalesce(F.col(text_col), F.lit("")))
-    inside = F.lit(False)
-    for least, low, high in BANDS:
-        inside = F.when(length >= least, F.col("zstd_ratio").between(low, high)).otherwise(inside)
+    inside, inside_wide = (_inside(length, bands) for bands in (BANDS, WIDE_BANDS))
+    inside = F.when(length >= WIDE * F.length(F.coalesce(F.col(text_col), F.lit(""))), inside_wide).otherwise(inside)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (with_columns(documents.drop("base_failed", "kept"), MEASURES, measure, text_col)
             .withColumn("base_failed", failed)

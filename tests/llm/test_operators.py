@@ -5,6 +5,7 @@ All texts, addresses and numbers are made up for these tests.
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -117,6 +118,21 @@ def test_quality(spark, documents, texts):
     assert quality.judge_quality(empty(spark)).count() == 0
 
 
+def test_compression_bands(spark):
+    """Prose stays at every length; made-up offers and encoded noise of the same length go."""
+    rng = random.Random(2)
+    prose = next(text for name, text in licenses.KNOWN_LICENSES if name == "GPL-3.0-only" and len(text) > 20000)
+    offers = "\n".join(f"Buy item {rng.randrange(10000, 99999)} now for {rng.randrange(100, 999)} dollars only"
+                       for _ in range(600))
+    noise = base64.encodebytes(rng.randbytes(15000)).decode()
+    lengths = (400, 600, 800, 1000, 1300, 1900, 2500, 4000, 6000, 9000, 17000)
+    prose = prose[3000:]
+    rows = [(at, text[:length], kept) for at, length in enumerate(lengths)
+            for text, kept in ((prose, "True"), (offers, "False"), (noise, "False"))]
+    for row in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, wanted string")).collect():
+        assert str(row.kept) == row.wanted, (lengths[row.doc_id], row.zstd_ratio, row.text[:40])
+
+
 def test_packing(spark, documents, texts):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     rows = packing.pack_documents(documents, TOKENIZER, capacity=256).collect()
