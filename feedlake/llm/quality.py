@@ -2,7 +2,8 @@
 
 Zstandard shrinks repetitive text far more than prose, and noise hardly at all. Short texts
 compress worse than long ones, so the band of accepted ratios depends on the length. Fixed
-chunks are measured as well: they find a long text that is repetitive or noise in parts.
+chunks, and the last bytes of a text as one more, are measured as well: they find a long
+text that is repetitive or noise in parts.
 """
 
 from __future__ import annotations
@@ -80,6 +81,8 @@ def measure(texts: pa.Array) -> dict[str, pa.Array]:
         data = text.encode()
         ratios.append(len(packer.compress(data)) / len(data) if data else 1.0)
         chunks = [data[at: at + CHUNK_BYTES] for at in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+        if chunks and len(data) % CHUNK_BYTES:
+            chunks.append(data[-CHUNK_BYTES:])
         band = WIDE_CHUNK_BAND if len(data) >= WIDE * len(text) else CHUNK_BAND
         low, high = (limit * CHUNK_BYTES for limit in band)
         outside = sum(not low <= len(packer.compress(chunk)) <= high for chunk in chunks)
