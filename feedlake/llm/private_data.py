@@ -12,8 +12,9 @@ a value of a very short format may, by chance, stand for itself.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from hashlib import blake2b
+from importlib.resources import files
 from ipaddress import IPv4Address
 from math import isqrt
 from secrets import token_hex
@@ -36,17 +37,34 @@ NAME_ALPHABETS = [
 CODE_ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz"]
 HEX_ALPHABETS = ["0123456789abcdef"]
 
-# Given names by script and gender; each is replaced by another one of its line.
-GIVEN_NAMES = [
-    "James John Robert Michael William David Richard Joseph Thomas Charles Daniel Matthew Paul Mark George Peter",
-    "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Nancy Lisa Margaret Emily Helen Julia",
-    "Иван Пётр Алексей Дмитрий Сергей Андрей Николай Михаил Владимир Павел",
-    "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Юлия",
-    "Γιώργος Δημήτρης Κώστας Νίκος Γιάννης Παναγιώτης",
-    "Μαρία Ελένη Κατερίνα Βασιλική Σοφία Αγγελική",
-]
-_NAME_LINES = {name: line.split() for line in GIVEN_NAMES for name in line.split()}
-_GIVEN = "|".join(_NAME_LINES)
+# Given names, one line for each language and gender.
+GIVEN_NAMES = [line.partition(":")[2].strip() for line in
+               files("feedlake.llm").joinpath("given_names.txt").read_text("utf-8").splitlines()]
+
+
+def _name_lines() -> dict[str, list[str]]:
+    """Given names, each with the names of its language and gender, one of which replaces it.
+
+    A name used in several languages belongs to the first, so that no two names share a surrogate.
+    """
+    lines: dict[str, list[str]] = {}
+    for line in GIVEN_NAMES:
+        own = [name for name in dict.fromkeys(line.split()) if name not in lines]
+        lines |= dict.fromkeys(own, own)
+    return lines
+
+
+def _any_of(names: Iterable[str]) -> str:
+    """Pattern of any of the names, sorted by first letter so that most words fail at once."""
+    letters: dict[str, list[str]] = {}
+    for name in names:
+        letters.setdefault(name[0], []).append(name[1:])
+    return f"(?=[{''.join(letters)}])(?:" + "|".join(f"{first}(?:{'|'.join(rest)})"
+                                                     for first, rest in letters.items()) + ")"
+
+
+_NAME_LINES = _name_lines()
+_GIVEN = _any_of(_NAME_LINES)
 _SURNAME = r"[^\W\d_a-zа-яα-ωß-ÿ][^\W\d_]+(?:-[^\W\d_]+)?"
 _TITLE = r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Monsieur|Madame|Señora?)\b\.?"
 
@@ -60,6 +78,11 @@ PATTERNS = [
     ("card", "", r"(?<![\d.+-])(\d(?:[ -]?\d){12,18})(?![\d-])"),
     ("ip", ".", r"(?<![\d.])((?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d))(?!\.?\d)"),
     ("phone", "", r"(?<![\w+])(\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
+                  r"|\+\d{1,3}[ .-]\d(?:[ .-]?\d{2,4}){3,5}"
+                  r"|0[1-9](?:[ .-]\d{2}){4}"
+                  r"|(?=(?:[ /-]?\d){9,12}(?![ /-]?\d))"
+                  r"0[1-9]\d{0,3}[ /-]\d{3,8}(?:[ -]\d{2,5}){0,2}"
+                  r"|[2-9]\d{2} [2-9]\d{2} \d{4}|[6-9]\d{2}(?: \d{2}){3}"
                   r"|\(\d{2,4}\) ?\d{3,4}[ .-]\d{3,4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w-])"),
     ("tax_id", "-", r"(?<![\w-])(\d{3}-\d{2}-\d{4})(?![\w-])"),
     ("name", "", rf"\b((?:{_GIVEN}) {_SURNAME})\b"),
@@ -126,9 +149,14 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         digits = "".join(_DIGIT.findall(value))
         # The country code of a phone number stays.
         fixed = len(re.match(r"\+?(\d*)", value)[1]) if value.startswith("+") and re.match(r"\+\d+\D", value) else 0
+        # So does the leading zero of a national one, which no other number gets.
+        zero = kind == "phone" and not fixed and digits[0] == "0"
+        leads = kind == "phone" and not fixed and not zero
+        fixed += zero
         valid = _luhn(digits)
         made = iter(digits[:fixed] + _permute_text(digits[fixed:], key, CODE_ALPHABETS,
-                                                   lambda made: kind != "card" or _luhn(made) == valid))
+                                                   lambda made: (kind != "card" or _luhn(made) == valid)
+                                                   and not (leads and made[0] == "0")))
         return _DIGIT.sub(lambda _: next(made), value)
     if kind == "name":
         return " ".join(_permute_name(part, key) for part in value.split(" "))

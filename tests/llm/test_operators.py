@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -133,6 +134,14 @@ def test_compression_bands(spark):
         assert str(row.kept) == row.wanted, (lengths[row.doc_id], row.zstd_ratio, row.text[:40])
 
 
+def test_last_chunk_counts():
+    """Prose followed by made-up encoded noise that ends before a second whole chunk."""
+    prose = next(text for name, text in licenses.KNOWN_LICENSES if name == "GPL-3.0-only" and len(text) > 20000)
+    noise = base64.encodebytes(random.Random(3).randbytes(3000)).decode()[:4000]
+    texts = pa.array([prose[:4096] + noise, prose[:8096], prose[:4096]])
+    assert quality.measure(texts)["bad_chunks"].to_pylist() == [0.5, 0.0, 0.0]
+
+
 def test_packing(spark, documents, texts):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     rows = packing.pack_documents(documents, TOKENIZER, capacity=256).collect()
@@ -243,6 +252,23 @@ def test_private_data(spark):
     assert len({private_data.surrogate("tax_id", number, b"key") for number in numbers}) == 2000
 
 
+@pytest.mark.parametrize("value", [
+    "Laura Jones", "Hans Weber", "Marie Dubois", "Lucía Moreno", "Ольга Смирнова", "Ελένη Παππά",
+    "+33 1 23 45 67 89", "01 23 45 67 89", "030 12345678", "212 555 0147", "612 34 56 78"])
+def test_private_data_by_language(value):
+    """Made-up people and numbers."""
+    text = f"xx {value}, yy"
+    assert [text[start:end] for start, end, _ in private_data.find_values(text)] == [value]
+    kind = private_data.find_values(text)[0][2]
+    made = private_data.surrogate(kind, value, b"key")
+    assert made != value and (made[0] == "0") == (value[0] == "0")
+
+
+def test_numbers_that_are_no_phones():
+    for text in ("on 01-02-2003 at 10", "2019 2020 2021", "1 234 567 890 people", "0.123 4567", "pages 12 34 56"):
+        assert private_data.find_values(text) == []
+
+
 def test_toxicity(spark, documents):
     rng = random.Random(2)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
