@@ -1,19 +1,15 @@
-"""Table maintenance: partition writes in chosen formats, dump tables, compaction of
-load instances, statistics refresh, and retention applied through the catalog.
+"""Table maintenance: partition writes in chosen formats, dump tables, statistics refresh,
+and retention applied through the catalog.
 
-Library code never deletes data files it did not write in the same run:
-compaction writes a new location and swaps the table to it, and purging drops
-partitions from the catalog and returns the locations left for the operator.
+Purging drops partitions from the catalog, which deletes the files of managed tables only;
+those of other tables are left for the operator.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from feedlake.functions.dates import wall_clock
+from feedlake.plans.partitions import folder_value, list_partitions, partition_sql
 
 FORMATS = {"parquet": ("snappy", "gzip", "lz4", "zstd", "none"), "orc": ("snappy", "zlib", "lz4", "zstd", "none"),
            "text": ("gzip", "bzip2", "lz4", "none")}
@@ -42,37 +38,6 @@ def write_dump(lines: DataFrame, path: str, partitions: list[str] | None = None)
         dump.write.mode("append").parquet(path)
 
 
-def compact_instances(df: DataFrame, plan: DataFrame, new_instance: str, proc_ts: _dt.datetime,
-                      keys=("site_id", "biz_dt")) -> DataFrame:
-    """Rows of the planned site-dates moved, unchanged apart from lineage, to one new instance."""
-    cond = [df[k].eqNullSafe(plan[k]) for k in keys]
-    rows = df.join(plan.select(*keys), cond, "left_semi")
-    return rows.withColumns({"proc_instance_id": F.lit(new_instance),
-                             "proc_ts": wall_clock(proc_ts)})
-
-
-def compact_table(spark: SparkSession, source: DataFrame, plan: DataFrame, target: str, new_instance: str,
-                  proc_ts: _dt.datetime, table: str | None = None,
-                  partitions=("site_id", "biz_dt", "proc_instance_id")) -> str:
-    """Write the compacted rows to ``target`` (a staging or another table's folder), rebalanced
-    into even files. When ``table`` names a catalog table with these partitions, each compacted
-    group's partitions are replaced by the new one; all others stay."""
-    out = compact_instances(source, plan, new_instance, proc_ts).hint("rebalance", *partitions[:2])
-    out.write.mode("errorifexists").partitionBy(*partitions).parquet(target)
-    if table:
-        group, instance = partitions[:-1], partitions[-1]
-        replaced = source.join(plan.select(*group), [source[k].eqNullSafe(plan[k]) for k in group], "left_semi")
-        for row in replaced.select(*partitions).distinct().collect():
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_spec(row, partitions)})")
-        for row in out.select(*group).distinct().collect():
-            spec = _spec(row, group)
-            folder = "/".join(f"{k}={NO_VALUE if row[k] is None else row[k]}" for k in group)
-            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}, {instance} = '{new_instance}') "
-                      f"LOCATION '{target}/{folder}/{instance}={new_instance}'")
-        refresh_statistics(spark, table)
-    return target
-
-
 def refresh_statistics(spark: SparkSession, table: str, partition: dict | None = None) -> None:
     """Compute table (or partition) statistics and refresh cached readers."""
     spec = ""
@@ -82,15 +47,6 @@ def refresh_statistics(spark: SparkSession, table: str, partition: dict | None =
     spark.catalog.refreshTable(table)
 
 
-# Folder name of a missing partition value.
-NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
-
-def _spec(row, keys) -> str:
-    """Partition values as SQL; a missing value is NULL."""
-    return ", ".join(f"{k} = " + ("NULL" if row[k] is None else f"'{row[k]}'") for k in keys)
-
-
 def purge_partitions(spark: SparkSession, table: str, plan: DataFrame, keys=("site_id", "biz_dt"),
                      dry_run: bool = True, tier: str | None = None) -> DataFrame:
     """Drop the plan's DROP partitions of ``table`` from the catalog (unless ``dry_run``).
@@ -109,11 +65,10 @@ def purge_partitions(spark: SparkSession, table: str, plan: DataFrame, keys=("si
     drops = plan.where(F.col("action") == "DROP").select(*keys).distinct()
     if not dry_run:
         gone = {tuple(None if row[k] is None else str(row[k]) for k in keys) for row in drops.collect()}
-        for listed in spark.sql(f"SHOW PARTITIONS {table}").collect():
-            values = dict(part.split("=", 1) for part in listed[0].split("/"))
-            values = {k: None if v == NO_VALUE else unquote(v) for k, v in values.items()}
+        for place in list_partitions(spark, table):
+            values = {key: folder_value(name) for key, name in (part.split("=", 1) for part in place.split("/"))}
             if tuple(values[k] for k in keys) in gone:
-                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_spec(values, values)})")
+                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_sql(place)})")
     return drops
 
 
@@ -123,11 +78,9 @@ def purge_history(spark: SparkSession, table: str, keep: int = 7, dry_run: bool
     Returns the plan, one row per site and date, and applies it unless ``dry_run``. The
     catalog drops the partitions; of a managed table it then deletes their files as well.
     """
-    listed = [dict(part.split("=", 1) for part in row[0].split("/"))
-              for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
-    dates = spark.createDataFrame(
-        [(None if part["site_id"] == NO_VALUE else unquote(part["site_id"]), part["biz_dt"]) for part in listed],
-        "site_id string, biz_dt string").distinct()
+    listed = [dict(part.split("=", 1) for part in place.split("/")) for place in list_partitions(spark, table)]
+    dates = spark.createDataFrame([(folder_value(part["site_id"]), part["biz_dt"]) for part in listed],
+                                  "site_id string, biz_dt string").distinct()
     newest = F.dense_rank().over(Window.partitionBy("site_id").orderBy(F.col("biz_dt").desc()))
     plan = dates.withColumn("action", F.when(newest <= keep, "KEEP").otherwise("DROP"))
     purge_partitions(spark, table, plan, dry_run=dry_run)

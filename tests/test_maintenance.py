@@ -1,16 +1,13 @@
-"""Partition writes, dump tables, compaction into a new location and catalog purges."""
+"""Partition writes, dump tables, exports and catalog purges."""
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake.operators.history import compaction_plan
-from feedlake.plans.maintenance import (compact_table, purge_partitions, refresh_statistics, write_dump,
-                                        write_partition)
+from feedlake.plans.maintenance import purge_partitions, refresh_statistics, write_dump, write_partition
 
 
 def test_write_partition_replaces_named_partitions(spark, scratch_dir):
@@ -33,26 +30,8 @@ def test_write_dump(spark, scratch_dir):
     assert spark.read.parquet(path).count() == 2
 
 
-def test_compaction_and_purge(spark, scratch_dir):
-    hist = spark.createDataFrame(
-        [("1", "SG", _dt.date(2026, 1, 1), "a"), ("2", "SG", _dt.date(2026, 1, 1), "b"),
-         ("3", "SG", _dt.date(2026, 1, 2), "a"), ("4", None, _dt.date(2026, 1, 1), "a"),
-         ("5", None, _dt.date(2026, 1, 1), "c")],
-        "acct_no string, site_id string, biz_dt date, proc_instance_id string").withColumn(
-        "proc_ts", F.lit(_dt.datetime(2026, 1, 3)).cast("timestamp_ntz"))
-    plan = compaction_plan(hist)
-    assert {(r.site_id, r.instances_before, r.rows) for r in plan.collect()} == {("SG", 2, 2), (None, 2, 2)}
-    target = os.path.join(scratch_dir, "compacted")
-    compact_table(spark, hist, plan, target, "20260104000000000.9", _dt.datetime(2026, 1, 4))
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    try:
-        out = spark.read.parquet(target).cache()
-        out.count()
-    finally:
-        spark.conf.unset("spark.sql.sources.partitionColumnTypeInference.enabled")
-    assert out.count() == 4 and {r.proc_instance_id for r in out.select("proc_instance_id").collect()} == \
-        {"20260104000000000.9"}
-
+def test_purge(spark, scratch_dir):
+    hist = spark.createDataFrame([("1", "SG"), ("2", "SG"), ("4", None)], "acct_no string, site_id string")
     table_dir = os.path.join(scratch_dir, "parts")
     hist.write.partitionBy("site_id").parquet(table_dir)
     spark.sql(f"CREATE TABLE purge_test USING parquet LOCATION '{table_dir}'")

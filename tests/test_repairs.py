@@ -9,9 +9,9 @@ import uuid
 from pyspark.sql import functions as F
 
 from feedlake.functions.numbers import is_number_ok
-from feedlake.operators.history import compaction_plan
 from feedlake.operators.parsing import csv_cells, csv_separators
-from feedlake.plans.maintenance import compact_table, purge_partitions
+from feedlake.plans.compaction import compact_table
+from feedlake.plans.maintenance import purge_partitions
 from feedlake.plans.publish import transfer_report
 from feedlake.spec import unquote
 from feedlake.streaming import landed
@@ -65,10 +65,9 @@ def test_compaction_keeps_other_partitions_and_purge_other_tables(spark, scratch
     spark.sql(f"CREATE TABLE {name} (acct_no STRING, proc_ts TIMESTAMP, site_id STRING, biz_dt DATE, "
               f"proc_instance_id STRING) USING parquet PARTITIONED BY ({', '.join(keys)}) LOCATION '{folder}'")
     spark.sql(f"MSCK REPAIR TABLE {name}")
-    compact_table(spark, source, compaction_plan(source), os.path.join(scratch_dir, "new"), "i9",
-                  dt.datetime(2026, 1, 4), table=name)
+    new = compact_table(spark, name)
     found = {(row.acct_no, row.site_id, row.proc_instance_id) for row in spark.table(name).collect()}
-    assert found == {("1", "SG", "i9"), ("2", "SG", "i9"), ("3", "MY", "i1")}
+    assert found == {("1", "SG", new), ("2", "SG", new), ("3", "MY", "i1")}
 
     plan = spark.createDataFrame([("T11", name, "MY", day, "DROP"), ("T1", name, "SG", day, "DROP"),
                                   ("T11", "other", "SG", day, "DROP")],
