@@ -11,6 +11,7 @@ from feedlake import spec as S
 from feedlake.functions.paths import country_folder
 from feedlake.functions.text import DEFAULT_CONTROL_REPLACEMENTS, replace_each, scrub
 from feedlake.operators.ordering import BLOCK_LINES, running_sum_before
+from feedlake.operators.quoted import record_lines
 from feedlake.sources.lines import data_lines, latest_lines, with_roles
 from feedlake.tables import Lake, feed_codes, lines_of
 
@@ -84,13 +85,27 @@ def stitch(data: DataFrame, measure, capacity, block_lines: int = BLOCK_LINES) -
     df = running_sum_before(df, "_m", "_before", block_lines=block_lines, ties="line")
     df = df.withColumn("_rec", F.when(F.col("_cap") > 0, F.floor(F.col("_before") / F.col("_cap")))
                        .otherwise(F.col("line_no")))
-    keep = [c for c in data.columns if c not in ("file_path", "line_no", "line")]
+    return _joined(df, data.columns, F.sum("_m") > F.first("_cap"))
+
+
+def stitch_quoted(data: DataFrame, fields) -> DataFrame:
+    """Join lines of quoted CSV into records of ``fields`` cells (see :mod:`feedlake.operators.quoted`).
+
+    A quoted cell may go on in later lines. Returns the columns of :func:`stitch`.
+    """
+    df = running_sum_before(record_lines(data, fields), "begins", "_before", ties="line")
+    return _joined(df.withColumn("_rec", F.col("_before") + F.col("begins")), data.columns, F.max("over"))
+
+
+def _joined(df: DataFrame, columns: list[str], overflow) -> DataFrame:
+    """One row per file and ``_rec``: its lines joined by spaces."""
+    keep = [c for c in columns if c not in ("file_path", "line_no", "line")]
     return (df.groupBy("file_path", "_rec")
             .agg(F.min("line_no").alias("first_line_no"),
                  F.count("*").cast("int").alias("n_lines"),
                  F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
                                           lambda x: x["line"]), " ").alias("record"),
-                 (F.sum("_m") > F.first("_cap")).alias("overflow"),
+                 overflow.alias("overflow"),
                  *[F.first(c).alias(c) for c in keep])
             .drop("_rec"))
 

@@ -29,12 +29,6 @@ def csv_cells(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_CELL), 1), csv_unquote)
 
 
-def csv_separators(line: Column, inside: Column) -> Column:
-    """Commas outside quotes in a line that begins ``inside`` a quoted cell or not."""
-    bare = F.regexp_replace(F.concat(F.when(inside, '"').otherwise(""), line), r'"[^"]*(?:"|\z)', "")
-    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit("")))
-
-
 def field_meta(specs: DataFrame, fields: DataFrame) -> DataFrame:
     """Per feed, its data-field declarations as one array ordered by field number."""
     decl = F.struct(

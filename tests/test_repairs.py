@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from feedlake.functions.numbers import is_number_ok
-from feedlake.operators.parsing import csv_cells, csv_separators
+from feedlake.operators.parsing import csv_cells
 from feedlake.plans.compaction import compact_table
 from feedlake.plans.maintenance import purge_partitions
 from feedlake.plans.publish import transfer_report
@@ -27,11 +27,6 @@ def test_csv_cells(spark):
     assert one(spark, 'a,"b,""x""",', csv_cells) == ["a", 'b,"x"', ""]
 
 
-def test_separators_of_a_cell_broken_over_lines(spark):
-    assert one(spark, '"a","b', lambda v: csv_separators(v, F.lit(False))) == 1
-    assert one(spark, 'c, d",1,2', lambda v: csv_separators(v, F.lit(True))) == 2
-
-
 def test_unquote_and_numbers_with_line_end_characters(spark):
     assert one(spark, '"a\r"', unquote) == "a\r"
     assert one(spark, '"a\u0085b"', unquote) == "a\u0085b"
