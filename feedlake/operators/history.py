@@ -61,14 +61,6 @@ def merge_table(target: DataFrame, source: DataFrame, keys: list[str], mode: str
     raise ValueError(f"unknown merge mode {mode}")
 
 
-def upsert_master_table(spark: SparkSession, root: str) -> DataFrame:
-    """The account master after applying every business date's latest snapshot as an upsert."""
-    snaps = snapshots(Lake(spark, root).account_history)
-    master = replay_merges(snaps, mode="UPSERT")
-    return master.select("site_id", "acct_no", F.col("biz_dt").alias("last_biz_dt"), "proc_instance_id", "bal_amt",
-                         "acct_stat_cd", "cust_nm")
-
-
 def audit_changes(snaps: DataFrame, keys=("acct_no",), compared=AUDITED_COLUMNS) -> DataFrame:
     """Old images of rows updated (U) or deleted (D) between consecutive snapshots per site."""
     dates = snaps.select("site_id", "biz_dt").distinct()
@@ -323,16 +315,6 @@ SELECT site_id, biz_dt,
 FROM c LEFT JOIN ok USING (proc_instance_id) GROUP BY site_id, biz_dt
 """
 
-UPSERT_MASTER_TABLE_SQL = """
-WITH top AS (SELECT site_id, biz_dt, max(proc_instance_id) AS pid FROM account_history
-             WHERE site_id IS NOT NULL GROUP BY site_id, biz_dt),
-snap AS (SELECT DISTINCT h.* FROM account_history h JOIN top t
-         ON h.site_id = t.site_id AND h.biz_dt = t.biz_dt AND h.proc_instance_id = t.pid)
-SELECT site_id, acct_no, biz_dt AS last_biz_dt, proc_instance_id, bal_amt, acct_stat_cd, cust_nm
-FROM (SELECT *, row_number() OVER (PARTITION BY site_id, acct_no ORDER BY biz_dt DESC) AS rn FROM snap)
-WHERE rn = 1
-"""
-
 AUDIT_ROW_CHANGES_SQL = """
 WITH top AS (SELECT site_id, biz_dt, max(proc_instance_id) AS pid FROM account_history
              WHERE site_id IS NOT NULL GROUP BY site_id, biz_dt),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlake.operators.ordering import running_sum_before
 from feedlake.sources.lines import latest_lines
-from feedlake.tables import Lake, lines_of
+from feedlake.tables import Lake, feed_codes, lines_of
 
 # Hourly log folders: /<src>/<ctry>/<yyyy-MM-dd>-<HH>/
 HOUR_FOLDER = r"/([^/]+)/([^/]+)/(\d{4}-\d{2}-\d{2})-(\d{2})/[^/]*$"
@@ -44,13 +44,25 @@ def parse_access_logs(lines: DataFrame, regexes: list[tuple[str, str]]) -> DataF
     return lines.select("file_path", "line_no", folder["biz_dt"].alias("biz_dt"), folder["hour"].alias("hour"), *cols)
 
 
-def access_log_lines(lake: Lake, feed_cd: str, biz_dt: _dt.date | None = None, hour: int | None = None) -> DataFrame:
-    """Latest lines of a log feed, restricted to one day's folders or one date-hour folder."""
-    raw = lines_of(lake, [feed_cd])
+def access_log_lines(lake: Lake, feed_cd: str, biz_dt: _dt.date | None = None, hour: int | None = None,
+                     country: str | None = None) -> DataFrame:
+    """Latest lines of a log feed, restricted to the folders of a day, an hour or a country.
+
+    The conditions on the path also hold for the search of each file's latest delivery, and
+    plain texts of the path are checked in the scan.
+    """
+    path, landed = F.col("file_path"), lake.feed_lines
+    if country is not None:
+        landed = landed.where(path.contains(f"/{country}/"))
     if biz_dt is not None:
-        folder = biz_dt.strftime("%Y-%m-%d") + (f"-{hour:02d}" if hour is not None else r"-\d{2}")
-        raw = raw.where(F.col("file_path").rlike(f"/{folder}/[^/]*$"))
-    return latest_lines(raw, deliveries=lake.feed_lines)
+        folder = f"/{biz_dt:%Y-%m-%d}-" + (f"{hour:02d}/" if hour is not None else "")
+        landed = landed.where(path.contains(folder))
+    wanted = landed.where(F.col("feed_cd") == feed_cd)
+    if country is not None or biz_dt is not None:
+        parts = (country and re.escape(country) or "[^/]+", biz_dt and f"{biz_dt:%Y-%m-%d}" or r"\d{4}-\d{2}-\d{2}",
+                 r"\d{2}" if hour is None else f"{hour:02d}")
+        wanted = wanted.where(path.rlike("/{}/{}-{}/[^/]*$".format(*parts)))
+    return latest_lines(wanted, deliveries=landed)
 
 
 def ingest_access_logs(spark: SparkSession, root: str, feed_cd: str = "WEB_ACCESS_H01",
@@ -88,32 +100,44 @@ def select_log_window(spark: SparkSession, root: str, feed_cd: str = "WEB_ACCESS
     return log_window(paths, start, end)
 
 
-def multiline_records(lines: DataFrame, start_regex: str) -> DataFrame:
+def multiline_records(lines: DataFrame, start_regex: str, part_lines: int = 1024) -> DataFrame:
     """Group lines into records: a line matching ``start_regex`` opens one; others append.
 
     Record numbers are running counts of opening lines, computed block-wise so
     a large file is not one task; lines before the first opening line drop.
+    The lines of a record are joined in parts of ``part_lines`` first, so that
+    even a very long record is never sorted line by line in one place.
     """
     opens = F.col("line").rlike(start_regex).cast("int")
     df = running_sum_before(lines.withColumn("_open", opens), "_open", "_before", ties="line")
     df = df.withColumn("_rec", F.col("_before") + F.col("_open")).where(F.col("_rec") > 0)
-    return (df.groupBy("file_path", "_rec")
-            .agg(F.min("line_no").alias("start_line_no"), F.count("*").cast("int").alias("n_lines"),
-                 F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
-                                          lambda x: x["line"]), " ").alias("record"),
-                 F.first("feed_cd").alias("feed_cd"))
-            .drop("_rec"))
+
+    def joined(order: str, text: str):
+        rows = F.array_sort(F.collect_list(F.struct(order, text)))
+        return F.array_join(F.transform(rows, lambda row: row[text]), " ").alias("record")
+
+    parts = df.groupBy("file_path", "_rec", F.floor(F.col("line_no") / part_lines).alias("_part")).agg(
+        F.min("line_no").alias("start_line_no"), F.count("*").alias("n_lines"), joined("line_no", "line"),
+        F.first("feed_cd").alias("feed_cd"))
+    return (parts.groupBy("file_path", "_rec")
+            .agg(F.min("start_line_no").alias("start_line_no"), F.sum("n_lines").cast("int").alias("n_lines"),
+                 joined("_part", "record"), F.first("feed_cd").alias("feed_cd")).drop("_rec"))
+
+
+def event_log_records(lake: Lake, feed_cd: str) -> DataFrame:
+    """Records of a feed of multi-line logs with its fields, each the whole match of its regex, by name."""
+    start = lake.feed_specs.where(F.col("feed_cd") == feed_cd).first()["record_start_regex"]
+    recs = multiline_records(latest_lines(lines_of(lake, [feed_cd]), deliveries=lake.feed_lines), start)
+    return recs.select("file_path", "start_line_no", "n_lines",
+                       *[F.regexp_extract(F.col("record"), regex, 0).alias(name.lower())
+                         for name, regex in _field_regexes(lake, feed_cd)])
 
 
 def ingest_multiline_logs(spark: SparkSession, root: str) -> DataFrame:
     """One typed row per multi-line application log record."""
     lake = Lake(spark, root)
-    specs = lake.feed_specs.where(F.col("layout_cd") == "MLOG").select("feed_cd", "record_start_regex").collect()
     out = None
-    for spec in specs:
-        recs = multiline_records(latest_lines(lines_of(lake, [spec.feed_cd]), deliveries=lake.feed_lines), spec.record_start_regex)
-        cols = [F.regexp_extract(F.col("record"), rx, 0).alias(name.lower())
-                for name, rx in _field_regexes(lake, spec.feed_cd)]
-        part = recs.select("file_path", "start_line_no", "n_lines", *cols)
+    for feed_cd in feed_codes(lake.feed_specs, F.col("layout_cd") == "MLOG"):
+        part = event_log_records(lake, feed_cd)
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
