@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from functools import cache
 from hashlib import blake2b
 from importlib.resources import files
-from ipaddress import IPv4Address
+from ipaddress import IPv4Address, IPv6Address
 from math import isqrt
 from secrets import token_hex
 
@@ -65,15 +66,21 @@ def _any_of(names: Iterable[str]) -> str:
 
 _NAME_LINES = _name_lines()
 _GIVEN = _any_of(_NAME_LINES)
+_GIVEN_CAPITALS = _any_of({name.upper() for name in _NAME_LINES if len(name) > 2})
 _SURNAME = r"[^\W\d_a-zа-яα-ωß-ÿ][^\W\d_]+(?:-[^\W\d_]+)?"
 _TITLE = r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Monsieur|Madame|Señora?)\b\.?"
 
+_GROUP = "[0-9A-Fa-f]{1,4}"
+
 # Kind, a text without which the pattern can't match, and the pattern; group 1 is the value.
 PATTERNS = [
     ("email", "@", r"(?<![\w.+-])([\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})"),
     ("secret", "", r"(?i:\b(?:pass(?:word|wd)?|secret|token|api[_-]?key)[\"']?\s*[:=]\s*[\"']?)"
                    r"((?=[^\s\"']*\d)[^\s\"',;]{8,})"),
     ("secret", "AKIA", r"\bAKIA([0-9A-Z]{16})\b"),
+    ("secret", "earer ", r"\b[Bb]earer ((?=[^\s\"']*\d)[\w.~+/=-]{16,})"),
+    ("ip", "::", rf"(?<![\w:])((?:{_GROUP}(?::{_GROUP}){{0,6}})?::(?:{_GROUP}(?::{_GROUP}){{0,6}})?)(?![\w:])"),
+    ("ip", ":", rf"(?<![\w:])({_GROUP}(?::{_GROUP}){{7}})(?![\w:])"),
     ("iban", "", r"\b([A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?)\b"),
     ("card", "", r"(?<![\d.+-])(\d(?:[ -]?\d){12,18})(?![\d-])"),
     ("ip", ".", r"(?<![\d.])((?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d))(?!\.?\d)"),
@@ -87,15 +94,24 @@ PATTERNS = [
     ("tax_id", "-", r"(?<![\w-])(\d{3}-\d{2}-\d{4})(?![\w-])"),
     ("name", "", rf"\b((?:{_GIVEN}) {_SURNAME})\b"),
     ("name", "", rf"\b{_TITLE} ((?:{_SURNAME} )?{_SURNAME})\b"),
+    ("name", "", rf"\b((?:{_GIVEN_CAPITALS}) [^\W\d_a-zа-яα-ωß-ÿ]{{3,}})\b"),
 ]
 _PATTERNS = [(kind, hint, re.compile(pattern)) for kind, hint, pattern in PATTERNS]
 _DIGIT = re.compile(r"\d")
 _HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
-_NAMED = re.compile(rf"\b(?:{_GIVEN}|{_TITLE}) ")
+_NAMED = re.compile(rf"\b(?:{_GIVEN}|{_TITLE}|{_GIVEN_CAPITALS}) ")
+# Country codes of phone numbers with one and two digits; all others have three.
+SHORT_COUNTRY_CODES = set("1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 "
+                          "64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
+# Characters permuted together. Their number of texts has far fewer bits than a digest.
+BLOCK_CHARS = 64
+
 
+def _permute(number: int, size: int, key: bytes, accepted: Callable[[int], bool] = lambda made: True) -> int:
+    """Keyed permutation of ``0 .. size - 1`` (a Feistel network), walked until a value is accepted.
 
-def _permute(number: int, size: int, key: bytes, accepted: Callable[[int], bool]) -> int:
-    """Keyed permutation of ``0 .. size - 1`` (a Feistel network), walked until a value is accepted."""
+    ``size`` must stay well below 2 ** 400, so that a digest covers each half of a number.
+    """
     height = isqrt(size - 1) + 1
     width = -(-size // height)
     start = number
@@ -112,6 +128,29 @@ def _permute(number: int, size: int, key: bytes, accepted: Callable[[int], bool]
             return number
 
 
+def _permute_digits(digits: list[int], bases: list[int], key: bytes) -> list[int]:
+    """Keyed permutation of all rows of digits with these bases.
+
+    Long rows are cut into blocks. Each block is permuted under a key that depends on its
+    neighbour, from left to right and back, so every digit depends on all others.
+    """
+    digits = list(digits)
+    blocks = [slice(at, at + BLOCK_CHARS) for at in range(0, len(digits), BLOCK_CHARS)]
+    passes = [blocks, blocks[::-1]] if len(blocks) > 1 else [blocks]
+    for turn, order in enumerate(passes):
+        before = b""
+        for block in order:
+            number, size = 0, 1
+            for digit, base in zip(digits[block], bases[block]):
+                number, size = number * base + digit, size * base
+            own = blake2b(b"%d" % turn + before, key=key, digest_size=32).digest() if len(blocks) > 1 else key
+            number = _permute(number, size, own)
+            for at in reversed(range(*block.indices(len(digits)))):
+                number, digits[at] = divmod(number, bases[at])
+            before = bytes(digits[block])
+    return digits
+
+
 def _luhn(digits: str) -> bool:
     """Whether a card number's check digit is right."""
     doubled = [int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits))]
@@ -122,42 +161,71 @@ def _permute_text(text: str, key: bytes, alphabets: list[str],
                   accepted: Callable[[str], bool] = lambda made: True) -> str:
     """Replace characters by others of their alphabet; case and all other characters stay."""
     places = [(at, alphabet) for at, char in enumerate(text) for alphabet in alphabets if char.lower() in alphabet]
-    number, size = 0, 1
-    for at, alphabet in places:
-        number = number * len(alphabet) + alphabet.index(text[at].lower())
-        size *= len(alphabet)
-
-    def write(value: int) -> str:
+    start = digits = [alphabet.index(text[at].lower()) for at, alphabet in places]
+    if not places:
+        return text
+    while True:
+        digits = _permute_digits(digits, [len(alphabet) for _, alphabet in places], key)
         chars = list(text)
-        for at, alphabet in reversed(places):
-            value, digit = divmod(value, len(alphabet))
+        for (at, alphabet), digit in zip(places, digits):
             chars[at] = alphabet[digit].upper() if text[at].isupper() else alphabet[digit]
-        return "".join(chars)
-
-    return write(_permute(number, size, key, lambda value: accepted(write(value)))) if size > 1 else text
+        made = "".join(chars)
+        if digits == start or accepted(made):
+            return made
+
+
+def _iban_check(country: str, account: str) -> str:
+    """The check digits of an IBAN."""
+    return f"{98 - int(''.join(str(int(char, 36)) for char in account + country + '00')) % 97:02d}"
+
+
+def _permute_iban(value: str, key: bytes) -> str:
+    """Another account of the same country and format, with right check digits if the value has them."""
+    plain = value.replace(" ", "")
+    country, check, account = plain[:2], plain[2:4], plain[4:]
+    if check == _iban_check(country, account):
+        account = _permute_text(account, key, CODE_ALPHABETS)
+        made = country + _iban_check(country, account) + account
+    else:
+        made = country + _permute_text(check + account, key, CODE_ALPHABETS,
+                                       lambda made: made[:2] != _iban_check(country, made[2:]))
+    chars = iter(made)
+    return re.sub(r"\S", lambda _: next(chars), value)
+
+
+def _permute_number(kind: str, value: str, key: bytes) -> str:
+    """Another card, phone or tax number with the same punctuation."""
+    digits, fixed = "".join(_DIGIT.findall(value)), 0
+    if kind == "phone" and value.startswith("+"):
+        # The country code stays, whether or not a space follows it.
+        fixed = next((size for size in (1, 2) if digits[:size] in SHORT_COUNTRY_CODES), 3)
+    # So does the leading zero of a national number, which no other number gets.
+    national = kind == "phone" and not fixed
+    fixed += national and digits[0] == "0"
+    leads, valid = national and not fixed, _luhn(digits)
+    made = iter(digits[:fixed] + _permute_text(digits[fixed:], key, CODE_ALPHABETS,
+                                               lambda made: (kind != "card" or _luhn(made) == valid)
+                                               and not (leads and made[0] == "0")))
+    return _DIGIT.sub(lambda _: next(made), value)
 
 
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The surrogate of a value: alike for every spelling of it, and never that of another value."""
     key = blake2b(kind.encode(), key=key, digest_size=32).digest()
+    if kind == "ip" and ":" in value:
+        try:
+            return str(IPv6Address(_permute(int(IPv6Address(value)), 2**128, key, lambda made: made >= 2**112)))
+        except ValueError:
+            return _permute_text(value, key, HEX_ALPHABETS)
     if kind == "ip":
         return str(IPv4Address(_permute(int(IPv4Address(value)), 2**32, key, lambda made: made >= 2**24)))
     if kind == "email":
         head, dot, top = value.rpartition(".")
         return _permute_text(head, key, CODE_ALPHABETS) + dot + top
     if kind in ("card", "phone", "tax_id"):
-        digits = "".join(_DIGIT.findall(value))
-        # The country code of a phone number stays.
-        fixed = len(re.match(r"\+?(\d*)", value)[1]) if value.startswith("+") and re.match(r"\+\d+\D", value) else 0
-        # So does the leading zero of a national one, which no other number gets.
-        zero = kind == "phone" and not fixed and digits[0] == "0"
-        leads = kind == "phone" and not fixed and not zero
-        fixed += zero
-        valid = _luhn(digits)
-        made = iter(digits[:fixed] + _permute_text(digits[fixed:], key, CODE_ALPHABETS,
-                                                   lambda made: (kind != "card" or _luhn(made) == valid)
-                                                   and not (leads and made[0] == "0")))
-        return _DIGIT.sub(lambda _: next(made), value)
+        return _permute_number(kind, value, key)
+    if kind == "iban":
+        return _permute_iban(value, key)
     if kind == "name":
         return " ".join(_permute_name(part, key) for part in value.split(" "))
     if _HEX.fullmatch(value):
@@ -165,12 +233,20 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     return _permute_text(value, key, CODE_ALPHABETS, lambda made: not _HEX.fullmatch(made))
 
 
+@cache
+def _next_names(names: tuple[str, ...], key: bytes) -> dict[str, str]:
+    """Each name's surrogate: the next one in a circle of all, whose order only the key tells."""
+    order = sorted(names, key=lambda name: blake2b(name.encode(), key=key, digest_size=16).digest())
+    return dict(zip(order, order[1:] + order[:1]))
+
+
 def _permute_name(name: str, key: bytes) -> str:
-    line = _NAME_LINES.get(name)
-    if line:
-        return line[(line.index(name) + 1 + key[0] % (len(line) - 1)) % len(line)]
+    listed = name if name in _NAME_LINES else name.title()
+    if listed in _NAME_LINES:
+        made = _next_names(tuple(_NAME_LINES[listed]), key)[listed]
+        return made if name == listed else made.upper()
     # A made-up surname must not read as one of the listed names, which are surrogates themselves.
-    return _permute_text(name, key, NAME_ALPHABETS, lambda made: made not in _NAME_LINES)
+    return _permute_text(name, key, NAME_ALPHABETS, lambda made: made.title() not in _NAME_LINES)
 
 
 def find_values(text: str) -> list[tuple[int, int, str]]:
