@@ -61,6 +61,33 @@ def merge_table(target: DataFrame, source: DataFrame, keys: list[str], mode: str
     raise ValueError(f"unknown merge mode {mode}")
 
 
+def status_periods(snaps: DataFrame, key: str = "acct_no", status: str = "acct_stat_cd") -> DataFrame:
+    """Longest runs of successive snapshots of a site in which a key keeps its status.
+
+    Snapshots are numbered per site, so a date without one doesn't end a period, while a
+    snapshot that lacks the key does. A null status is a status of its own.
+    """
+    dates = snaps.select("site_id", "biz_dt").distinct()
+    number = F.row_number().over(Window.partitionBy("site_id").orderBy("biz_dt"))
+    last = F.max("biz_dt").over(Window.partitionBy("site_id"))
+    numbered = snaps.select("site_id", "biz_dt", key, status).join(
+        dates.withColumns({"_no": number, "_last": last}), ["site_id", "biz_dt"])
+    before = Window.partitionBy("site_id", key).orderBy("_no")
+    same = F.lag(F.struct("_no", status)).over(before).eqNullSafe(F.struct(F.col("_no") - 1, F.col(status)))
+    period = F.count_if(~F.col("_same")).over(before)
+    return (numbered.withColumn("_same", same).withColumn("_period", period)
+            .groupBy("site_id", key, "_period")
+            .agg(F.min("biz_dt").alias("from_biz_dt"), F.max("biz_dt").alias("to_biz_dt"), F.first(status).alias(status),
+                 F.count("*").cast("int").alias("snapshots"), (F.max("biz_dt") == F.max("_last")).alias("is_current"))
+            .drop("_period"))
+
+
+def account_status_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which each account kept its status."""
+    return status_periods(snapshots(Lake(spark, root).account_history)).select(
+        "site_id", "acct_no", "from_biz_dt", "to_biz_dt", "acct_stat_cd", "snapshots", "is_current")
+
+
 def audit_changes(snaps: DataFrame, keys=("acct_no",), compared=AUDITED_COLUMNS) -> DataFrame:
     """Old images of rows updated (U) or deleted (D) between consecutive snapshots per site."""
     dates = snaps.select("site_id", "biz_dt").distinct()
@@ -242,12 +269,6 @@ def filtered_extract(hist: DataFrame, site: str | None = None, biz_dt: _dt.date
     return hist.where(cond)
 
 
-def export_filtered_extract(spark: SparkSession, root: str, site: str | None = None,
-                            biz_dt: _dt.date | None = None) -> DataFrame:
-    """The curated history rows an export under a site and business-date filter writes."""
-    return filtered_extract(Lake(spark, root).account_history, site, biz_dt)
-
-
 DEFAULT_PUBLISH_CLOCK = _dt.datetime(2026, 5, 1, 7, 0, 0)
 
 
@@ -315,6 +336,19 @@ SELECT site_id, biz_dt,
 FROM c LEFT JOIN ok USING (proc_instance_id) GROUP BY site_id, biz_dt
 """
 
+ACCOUNT_STATUS_PERIODS_SQL = """
+WITH top AS (SELECT site_id, biz_dt, max(proc_instance_id) AS pid FROM account_history
+             WHERE site_id IS NOT NULL GROUP BY site_id, biz_dt),
+no AS (SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY biz_dt) AS n FROM top),
+snap AS (SELECT DISTINCT h.site_id, h.acct_no, h.biz_dt, h.acct_stat_cd, no.n FROM account_history h JOIN no
+         ON h.site_id = no.site_id AND h.biz_dt = no.biz_dt AND h.proc_instance_id = no.pid),
+run AS (SELECT *, n - row_number() OVER (PARTITION BY site_id, acct_no, acct_stat_cd ORDER BY n) AS r FROM snap)
+SELECT site_id, acct_no, min(biz_dt) AS from_biz_dt, max(biz_dt) AS to_biz_dt, acct_stat_cd,
+       CAST(count(*) AS INTEGER) AS snapshots,
+       max(biz_dt) = (SELECT max(t.biz_dt) FROM top t WHERE t.site_id = run.site_id) AS is_current
+FROM run GROUP BY site_id, acct_no, acct_stat_cd, r
+"""
+
 AUDIT_ROW_CHANGES_SQL = """
 WITH top AS (SELECT site_id, biz_dt, max(proc_instance_id) AS pid FROM account_history
              WHERE site_id IS NOT NULL GROUP BY site_id, biz_dt),
@@ -379,9 +413,3 @@ SELECT h.acct_no, h.site_id, s.req_dt AS biz_dt, s.source_biz_dt, h.proc_instanc
 FROM src s JOIN ch ON ch.site_id = s.site_id AND ch.biz_dt = s.source_biz_dt
 JOIN h ON h.site_id = s.site_id AND h.biz_dt = s.source_biz_dt AND h.proc_instance_id = ch.pid
 """
-
-EXPORT_FILTERED_EXTRACT_SQL = """
-SELECT acct_no, site_id, biz_dt, proc_instance_id, proc_ts, cust_nm, id_no, product_cd, open_dt, bal_amt, int_rate,
-       acct_stat_cd, remarks, doc_ref
-FROM account_history WHERE site_id IS NOT NULL
-"""

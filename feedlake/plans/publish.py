@@ -4,11 +4,12 @@ filtered exports with archiving, and reconciliation of what arrived."""
 from __future__ import annotations
 
 import datetime as _dt
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedlake.operators.history import (DEFAULT_PUBLISH_CLOCK, HASH_COLUMN, REPEATED_KEYS, split_wide,
-                                        warehouse_extract)
+from feedlake.operators.history import (DEFAULT_PUBLISH_CLOCK, HASH_COLUMN, REPEATED_KEYS, filtered_extract,
+                                        split_wide, warehouse_extract)
 from feedlake.operators.reports import threshold_verdict
 from feedlake.streaming.landed import state_root
 from feedlake.tables import Lake
@@ -76,18 +77,39 @@ def reconcile_transfer(spark: SparkSession, root: str, target: str | None = None
     return transfer_report(extract, targets)
 
 
-def export_extract(spark: SparkSession, df: DataFrame, out_root: str, archive_root: str,
-                   partition_cols=("site_id", "biz_dt")) -> str:
-    """Write an extract as CSV with a header per site and date folder, after moving the
-    previous export under ``out_root`` to ``archive_root/<timestamp>``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(out_root)
-    fs = path.getFileSystem(conf)
-    if fs.exists(path):
+def export_extract(spark: SparkSession, hist: DataFrame, out_root: str, site: str | None = None,
+                   biz_dt: _dt.date | None = None) -> DataFrame:
+    """Write the history rows of one site and business date, or of all, as CSV; return these rows.
+
+    Each filter has a folder of its own below ``out_root``, with a folder per site and date and
+    a header in every file. Its previous export moves to ``archive/<filter>/<time>`` first;
+    exports of other filters stay where they are.
+    """
+    rows = filtered_extract(hist, site, biz_dt)
+    name = f"site={quote(site, safe='') if site else 'all'},date={biz_dt or 'all'}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target = path(f"{out_root}/current/{name}")
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target):
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-        dest = jvm.org.apache.hadoop.fs.Path(f"{archive_root.rstrip('/')}/{stamp}")
-        fs.mkdirs(dest.getParent())
-        fs.rename(path, dest)
-    df.write.mode("errorifexists").option("header", "true").partitionBy(*partition_cols).csv(out_root)
-    return out_root
+        files.mkdirs(path(f"{out_root}/archive/{name}"))
+        if not files.rename(target, path(f"{out_root}/archive/{name}/{stamp}")):
+            raise OSError(f"the previous export could not be moved from {target}")
+    (rows.hint("rebalance", "site_id", "biz_dt").write.option("header", "true").option("escape", '"')
+     .partitionBy("site_id", "biz_dt").csv(str(target.toString())))
+    return rows
+
+
+def export_filtered_extract(spark: SparkSession, root: str, site: str | None = None, biz_dt: _dt.date | None = None,
+                            out_root: str | None = None) -> DataFrame:
+    """Export the curated history rows under a site and business-date filter; return them."""
+    out_root = out_root or state_root(spark, "exports", root)
+    return export_extract(spark, Lake(spark, root).account_history, out_root, site, biz_dt)
+
+
+# What an export without a filter writes, in SQL (DuckDB).
+EXPORT_FILTERED_EXTRACT_SQL = """
+SELECT acct_no, site_id, biz_dt, proc_instance_id, proc_ts, cust_nm, id_no, product_cd, open_dt, bal_amt, int_rate,
+       acct_stat_cd, remarks, doc_ref
+FROM account_history WHERE site_id IS NOT NULL
+"""

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from feedlake.plans.publish import export_filtered_extract
 from feedlake.plans.maintenance import purge_partitions, refresh_statistics, write_dump, write_partition
 
 
@@ -45,18 +46,21 @@ def test_purge(spark, scratch_dir):
     spark.sql("DROP TABLE purge_test")
 
 
-def test_export_extract_archives_previous(spark, data_dir, scratch_dir):
-    from feedlake.operators.history import export_filtered_extract
-    from feedlake.plans.publish import export_extract
+def test_exports_archive_their_own_filter_only(spark, data_dir, scratch_dir):
     root = os.path.join(data_dir, "sf0.01")
-    rows = export_filtered_extract(spark, root, site="SG")
-    out, archive = os.path.join(scratch_dir, "export"), os.path.join(scratch_dir, "archive")
-    export_extract(spark, rows, out, archive)
-    export_extract(spark, rows, out, archive)
-    written = spark.read.option("header", "true").csv(out)
-    assert written.count() == rows.count()
-    assert len(os.listdir(archive)) == 1
-    assert {d for d in os.listdir(out) if not d.startswith(("_", "."))} == {"site_id=SG"}
+
+    def export(**chosen):
+        return export_filtered_extract(spark, root, out_root=scratch_dir, **chosen)
+
+    rows = export(site="SG")
+    export(site="MY")
+    export(site="SG")
+    written = spark.read.option("header", "true").option("escape", '"').csv(f"{scratch_dir}/current/site=SG,date=all")
+    assert written.count() == rows.count() > 0
+    assert {row.site_id for row in written.select("site_id").distinct().collect()} == {"SG"}
+    assert sorted(os.listdir(f"{scratch_dir}/current")) == ["site=MY,date=all", "site=SG,date=all"]
+    assert os.listdir(f"{scratch_dir}/archive") == ["site=SG,date=all"]
+    assert len(os.listdir(f"{scratch_dir}/archive/site=SG,date=all")) == 1
 
 
 def test_attachment_contents(spark, data_dir):
