@@ -1,14 +1,14 @@
-"""Substring dedup by relative Lempel-Ziv parsing.
+"""Substring dedup through an exact index of word windows.
 
-The reference of a document is the text of every document with a smaller id. It is
-indexed in blocks cut by content: each window of ``size`` words is assigned to its
-anchor, the word group with the least hash in it, and neighbouring windows with one
-anchor form a block. Equal passages are therefore cut alike wherever they stand.
+A window of ``size`` words is a copy if it also starts in a document with a smaller id. The
+windows of all documents are indexed in blocks cut by content: each window is assigned to its
+anchor, the word group with the least hash in it, and neighbouring windows with one anchor
+form a block. Equal passages are therefore cut alike wherever they stand, and most are found
+by one look-up for each block. Where an anchor has several contexts, its windows are looked
+up one by one. Neighbouring copied windows then form the spans that are cut.
 
-A document is then factored greedily: blocks that the reference holds join into
-factors as long as they follow each other. A factor boundary may hide a shorter copy,
-so where an anchor has several contexts, its windows are looked up one by one. Every
-window that the reference holds is found, and a factor shorter than ``size`` is none.
+The index tells that a passage stands in an earlier document, not where: windows are compared
+by their hashes, and a span may be made of copies from several documents.
 
 No step gathers the documents of a repeated passage: an anchor or a window is reduced
 to its least document before the shuffle, and joined back, where adaptive execution
@@ -104,7 +104,7 @@ def _open_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
 
 
 def _factor(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Join copied blocks and windows into factors, and cut these from the text."""
+    """Join copied blocks and windows into spans, and cut these from the text."""
     for part in _unpacked(batches):
         words = Words(part.column("text"))
         windows, _, hashes = _anchored_windows(words, size)
