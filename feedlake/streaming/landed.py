@@ -53,30 +53,47 @@ def run_once(stream: DataFrame, batch_fn, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def land_deliveries(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Write every streamed line once; a retried batch overwrites its own folder."""
+def land_deliveries(stream: DataFrame, out: str, counts: str, checkpoint: str) -> None:
+    """Write every streamed line once, and each batch's lines per delivery.
+
+    A retried batch overwrites its own folders. No batch reads what earlier ones wrote.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates().write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        lines = f"{out}/batch_id={batch_id}"
+        batch.dropDuplicates().write.mode("overwrite").parquet(lines)
+        (batch.sparkSession.read.schema(batch.schema).parquet(lines).groupBy("file_path", "landed_ts")
+         .agg(F.max("feed_cd").alias("feed_cd"), F.count("*").alias("lines"))
+         .write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}"))
     run_once(stream, write, checkpoint)
 
 
-def delivery_summary(landed: DataFrame) -> DataFrame:
-    """Per path: deliveries, the latest landing time and the lines of the latest delivery."""
-    rows = landed.drop("batch_id").dropDuplicates()
-    per_path = (rows.groupBy("file_path")
-                .agg(F.countDistinct("landed_ts").cast("int").alias("deliveries"),
-                     F.max("landed_ts").alias("latest_landed_ts"), F.max("feed_cd").alias("feed_cd")))
-    latest = latest_lines(rows, strip_cr=False).groupBy("file_path").agg(F.count("*").alias("lines"))
-    return per_path.join(latest, "file_path", "left").fillna(0, ["lines"]) \
-        .select("file_path", "feed_cd", "deliveries", "latest_landed_ts", "lines")
+def delivery_summary(counts: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per path: deliveries, the latest landing time and the lines of the latest delivery.
+
+    The counts of the batches tell all but one thing: a delivery that came in several batches
+    may have a line in two of them. Only the lines of such deliveries are read again.
+    """
+    delivery = ["file_path", "landed_ts"]
+    per_path = counts.groupBy("file_path").agg(F.countDistinct("landed_ts").cast("int").alias("deliveries"),
+                                               F.max("landed_ts").alias("landed_ts"), F.max("feed_cd").alias("feed_cd"))
+    latest = counts.join(per_path.select(*delivery), delivery, "left_semi")
+    sizes = latest.groupBy(*delivery).agg(F.sum("lines").alias("lines"), F.count("*").alias("batches"))
+    split = sizes.where("batches > 1").select(*delivery)
+    sizes = sizes.where("batches = 1").drop("batches")
+    if not split.isEmpty():
+        parts = latest.join(split, delivery, "left_semi").select("batch_id", *delivery)
+        again = landed.join(parts, ["batch_id", *delivery], "left_semi").drop("batch_id").dropDuplicates()
+        sizes = sizes.unionByName(again.groupBy(*delivery).agg(F.count("*").alias("lines")))
+    return (per_path.join(sizes, delivery, "left").fillna(0, ["lines"])
+            .select("file_path", "feed_cd", "deliveries", F.col("landed_ts").alias("latest_landed_ts"), "lines"))
 
 
 def stream_landed_files(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Ingest each newly landed text file once; summarise deliveries per path."""
     state = state or state_root(spark, "landed_files", root)
-    out, ckpt = f"{state}/lines", f"{state}/checkpoint"
-    land_deliveries(lines_stream(spark, root), out, ckpt)
-    return delivery_summary(spark.read.parquet(out))
+    out, counts = f"{state}/lines", f"{state}/counts"
+    land_deliveries(lines_stream(spark, root), out, counts, f"{state}/checkpoint")
+    return delivery_summary(spark.read.parquet(counts), spark.read.parquet(out))
 
 
 def land_hourly_logs(spark: SparkSession, stream: DataFrame, regexes, staged: str, typed: str,
@@ -86,7 +103,8 @@ def land_hourly_logs(spark: SparkSession, stream: DataFrame, regexes, staged: st
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = hour_folder(F.col("file_path"))
         tagged = batch.dropDuplicates().withColumns({"biz_dt": folder["biz_dt"], "hour": folder["hour"]})
-        tagged.write.mode("overwrite").parquet(f"{staged}/batch_id={batch_id}")
+        # Laid out by hour, so that rebuilding an hour reads the lines of that hour only.
+        tagged.write.mode("overwrite").partitionBy("biz_dt", "hour").parquet(f"{staged}/batch_id={batch_id}")
         hours = [(r.biz_dt, r.hour) for r in tagged.select("biz_dt", "hour").distinct().collect()]
         if not hours:
             return

@@ -13,7 +13,7 @@ import zipfile
 import pytest
 
 from feedlake.operators import attachments, deliveries, reconcile, rules
-from feedlake.plans import ingest
+from feedlake.plans import ingest, load_encoded
 from feedlake.sources import discovery
 from tests import brute
 from tests.compare import assert_same, rows_of, spark_rows
@@ -262,7 +262,7 @@ def test_verify_manifests_and_bundles(spark, case):
     check(deliveries.ingest_archive_bundle(spark, root), exp_b, "ingest_archive_bundle")
 
 
-def test_ingest_encoded_feed(spark, case):
+def test_ingest_encoded_feed(spark, case, scratch_dir):
     root, _ = case
     lines: dict[str, list] = {}
     for r in deliveries.decode_landed_text(spark, root).collect():
@@ -278,7 +278,7 @@ def test_ingest_encoded_feed(spark, case):
             f = t.split("|")
             if len(f) == 3:
                 exp.append((fp, no, *[x.strip(" ") for x in f]))
-    check(deliveries.ingest_encoded_feed(spark, root), exp, "ingest_encoded_feed")
+    check(load_encoded.ingest_encoded_feed(spark, root, scratch_dir), exp, "ingest_encoded_feed")
 
 
 def test_map_sheet_headers(spark, case):

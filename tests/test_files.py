@@ -6,7 +6,7 @@ import io
 import os
 import tarfile
 
-from feedlake.sources.binary import inspect_zip
+from feedlake.sources.binary import inspect_archive
 from feedlake.sources.files import read_landed_text
 
 
@@ -41,8 +41,8 @@ def test_tar_archives():
         d = tarfile.TarInfo("lookup")
         d.type = tarfile.DIRTYPE
         tf.addfile(d)
-    out = inspect_zip(buf.getvalue())
+    out = inspect_archive(buf.getvalue())
     assert out["readable"] and [m["name"] for m in out["members"]] == ["hit_data.tsv"]
     assert out["members"][0]["lines"] == 2
     # A truncated archive is unreadable.
-    assert inspect_zip(buf.getvalue()[:40])["readable"] is False
+    assert inspect_archive(buf.getvalue()[:40])["readable"] is False
