@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.rows import with_columns
+from feedlake.llm.rows import column, with_columns
 
 # Characters that stand for each other in a name, so that it stays pronounceable.
 NAME_ALPHABETS = [
@@ -296,7 +296,7 @@ def replace_private_data(documents: DataFrame, key: str, text_col: str = "text")
     """
     columns = [name for name in documents.columns if name != "n_replaced"]
     made = with_columns(documents, f"{text_col} string, n_replaced int", _Replacer(text_col, key), text_col)
-    return made.select(*columns, "n_replaced")
+    return made.select(*map(column, columns), "n_replaced")
 
 
 def surrogate_key(spark: SparkSession) -> str:

@@ -125,4 +125,5 @@ def judge_quality(documents: DataFrame, text_col: str = "text") -> DataFrame:
 def measure_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return judge_quality(documents).drop("text")
+    return judge_quality(documents).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                           "base_failed", "kept", "zstd_ratio", "bad_chunks")

@@ -5,13 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.llm.words import slices
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, which may hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def free_name(table: DataFrame) -> str:
+    """A name that no column of the table has."""
+    return "_" * (max(map(len, table.columns), default=0) + 1)
+
+
 def with_columns(table: DataFrame, added: str, function: Callable[[pa.Array], dict[str, pa.Array]],
                  text_col: str = "text") -> DataFrame:
     """Append the columns ``added`` (a DDL schema) that ``function`` makes from a slice of texts.
@@ -21,7 +31,8 @@ def with_columns(table: DataFrame, added: str, function: Callable[[pa.Array], di
     """
     new = T.StructType.fromDDL(added)
     kept = [name for name in table.columns if name == text_col or name not in new.names]
-    source = table.select(F.col(text_col).cast("string").alias("text"), F.struct(*kept).alias("row"))
+    source = table.select(column(text_col).cast("string").alias("text"),
+                          F.struct(*map(column, kept)).alias("row"))
     output = T.StructType([T.StructField("row", source.schema["row"].dataType), *new.fields])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

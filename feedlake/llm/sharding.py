@@ -16,6 +16,8 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlake.llm.rows import column, free_name
+
 # Groups in which rows are numbered; each is sorted by one task.
 NUMBERING_GROUPS = 4096
 ROUNDS = 4
@@ -54,21 +56,24 @@ def assign_shards(rows: DataFrame, shards: int, key: int = 0, id_col: str = "doc
     ``shard`` or ``slot`` are replaced.
     """
     rows = rows.drop("shard", "slot")
-    content = [F.xxhash64(*rows.columns)]
-    grouped = rows.withColumn("_group", F.pmod(F.xxhash64(id_col, *content), F.lit(NUMBERING_GROUPS)))
-    sizes = grouped.groupBy("_group").count().collect()
+    # Maps have no hash of their own.
+    content = [F.xxhash64(*[F.to_json(column(field.name)) if "map<" in field.dataType.simpleString() else
+                            column(field.name) for field in rows.schema])]
+    spare = free_name(rows)
+    grouped = rows.withColumn(spare, F.pmod(F.xxhash64(column(id_col), *content), F.lit(NUMBERING_GROUPS)))
+    sizes = grouped.groupBy(spare).count().collect()
     starts, total = {}, 0
     for group, count in sorted(map(tuple, sizes)):
         starts[group] = total
         total += count
     offsets = F.lit([starts.get(group, 0) for group in range(NUMBERING_GROUPS)]).cast("array<bigint>")
-    within = F.row_number().over(Window.partitionBy("_group").orderBy(id_col, *content))
-    number = F.get(offsets, F.col("_group").cast("int")) + within - 1
-    return (grouped.withColumn("_number", number.cast("long"))
-            .withColumn("_place", permuted(F.col("_number"), total, key))
-            .withColumns({"shard": (F.col("_place") % shards).cast("int"),
-                          "slot": F.floor(F.col("_place") / shards).cast("long")})
-            .drop("_group", "_number", "_place"))
+    within = F.row_number().over(Window.partitionBy(spare).orderBy(column(id_col), *content))
+    number = F.get(offsets, F.col(spare).cast("int")) + within - 1
+    return (grouped.withColumn(spare, number.cast("long"))
+            .withColumn(spare, permuted(F.col(spare), total, key))
+            .withColumns({"shard": (F.col(spare) % shards).cast("int"),
+                          "slot": F.floor(F.col(spare) / shards).cast("long")})
+            .drop(spare))
 
 
 def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
