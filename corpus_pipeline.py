@@ -17,12 +17,13 @@ from feedlake.llm.near_duplicates import keep_one_of_each_group
 from feedlake.llm.packing import pack_documents
 from feedlake.llm.private_data import replace_private_data, surrogate_key
 from feedlake.llm.quality import judge_quality
+from feedlake.llm.rows import column
 from feedlake.llm.steps import shared_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judge_quality(docs).where("kept").select(*docs.columns)
+    return judge_quality(docs).where("kept").select(*map(column, docs.columns))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return find_leaks(docs, benchmark).where(F.size("leaks") == 0).select(*docs.columns)
+    return find_leaks(docs, benchmark).where(F.size("leaks") == 0).select(*map(column, docs.columns))
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def hide_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     if "n_chars" in docs.columns:
         hidden = hidden.withColumn("n_chars", F.when(F.col("n_replaced") > 0, F.length("text").cast("long"))
                                    .otherwise(F.col("n_chars")))
-    return hidden.select(*docs.columns)
+    return hidden.select(*map(column, docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
