@@ -132,12 +132,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     if patterns is None:
         judged = judged.withColumns({"verdict": F.lit(None).cast("string"), "pattern": F.lit(None).cast("string")})
     else:
-        judged = judged.withColumn("address", F.when(F.col("best").isNull(), F.col("address")))
-        open_urls = judged.where("address IS NOT NULL").select("address").distinct()
+        # All rows keep their address in the join: those that a rule has judged would else meet in one task.
+        open_urls = judged.where("best IS NULL AND address IS NOT NULL").select("address").distinct()
         judged = judged.join(match_patterns(open_urls, patterns), "address", "left")
     return judged.select(*[F.col("row")[name].alias(name) for name in kept if name not in new], "host", "path",
                          F.col("best.rule").alias("rule"),
-                         F.coalesce("best.verdict", "verdict", F.lit(default)).alias("verdict"), "pattern")
+                         F.coalesce("best.verdict", "verdict", F.lit(default)).alias("verdict"),
+                         F.when(F.col("best").isNull(), F.col("pattern")).alias("pattern"))
 
 
 def judge_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
