@@ -40,3 +40,10 @@ def test_metadata_joins_broadcast(spark, sf001):
     plan = plan_of(ingest.ingest_delimited_feed(spark, sf001))
     assert "BroadcastHashJoin" in plan
     assert os.path.isdir(sf001)
+
+
+def test_lines_are_shuffled_without_field_declarations(spark, sf001, capsys):
+    ingest.ingest_delimited_feed(spark, sf001).explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    moved = [node for node in nodes if ") Exchange" in node and "line_no#" in node]
+    assert moved and not [node for node in moved if "decls#" in node]
